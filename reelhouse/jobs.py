@@ -342,3 +342,88 @@ def visitor_refresh_keys(spark: SparkSession, root: str, run_date=None) -> DataF
 
 def ingest_call_summary(spark: SparkSession, root: str) -> DataFrame:
     return incremental.ingest_call_summary(Warehouse(spark, root).control("fetch_calls"))
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def _store(spark: SparkSession, name: str):
+    from reelhouse.session import new_workspace
+    from reelhouse.sources.store import TableStore
+
+    return TableStore(spark, new_workspace(spark, name))
+
+
+def bronze_landing(spark: SparkSession, root: str, bronze_root: str | None = None) -> DataFrame:
+    """Land every pull row as raw JSON pages and return the inventory of landed pages, read back."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.session import new_workspace
+    from reelhouse.sources import bronze
+
+    target = bronze_root or new_workspace(spark, "bronze")
+    bronze.land_pulls(Warehouse(spark, root).pulls, target)
+    landed = bronze.scan_landed(spark, target)
+    inventory = bronze.landed_page_inventory(landed)
+    return inventory.select("feed", "ingest_date", "media_id", "page", F.col("records").cast("bigint"))
+
+
+def silver_daily_load(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Fold one ingest date (default: the latest) into silver left by all earlier dates."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.functions import path_ingest_date
+    from reelhouse.plans import silver as silver_plan
+
+    w = Warehouse(spark, root)
+    run_date = run_date or incremental.latest_ingest_date(w.pulls)
+    store = _store(spark, "silver")
+    earlier = w.pulls.restrict(lambda df: df.where(path_ingest_date("file_path") < F.lit(run_date).cast("date")))
+    silver_plan.rebuild_silver(spark, earlier, store, "seed")
+    return silver_plan.fold_ingest_date(spark, w.pulls, store, run_date)
+
+
+def silver_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all seven silver tables from every landed date into a new store."""
+    from reelhouse.plans import silver as silver_plan
+
+    return silver_plan.rebuild_silver(spark, Warehouse(spark, root).pulls, _store(spark, "silver"))
+
+
+def silver_replay_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Fold every landed date in order from empty silver; row counts after each date."""
+    from reelhouse.plans import silver as silver_plan
+
+    return silver_plan.replay_by_date(spark, Warehouse(spark, root).pulls, _store(spark, "silver"))
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build, reconcile and publish gold from silver over all dates."""
+    from reelhouse.plans import gold as gold_plan
+
+    w = Warehouse(spark, root)
+    return gold_plan.build_and_publish(spark, w.silver, w.calendar, _store(spark, "gold"))
+
+
+def gold_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Build gold, expose it as SQL views and count each view through SQL."""
+    from reelhouse.plans import gold as gold_plan
+
+    w = Warehouse(spark, root)
+    store = _store(spark, "gold")
+    gold_plan.build_and_publish(spark, w.silver, w.calendar, store)
+    return gold_plan.table_row_counts(spark, store)
+
+
+def daily_refresh(spark: SparkSession, root: str, run_date=None, full_rebuild: bool = False) -> DataFrame:
+    """Land, fold and model one run date (default: the latest) into a new warehouse folder."""
+    from reelhouse.plans import refresh
+    from reelhouse.session import new_workspace
+    from reelhouse.sources.store import TableStore
+
+    w = Warehouse(spark, root)
+    run_date = run_date or incremental.latest_ingest_date(w.pulls)
+    base = new_workspace(spark, "warehouse")
+    return refresh.daily_refresh(
+        spark, w.pulls, w.control("feed_marks"), f"{base}/bronze", TableStore(spark, f"{base}/tables"), run_date, full_rebuild
+    )
