@@ -21,32 +21,32 @@ from reelhouse.warehouse import Warehouse
 
 def silver_media(spark: SparkSession, root: str) -> DataFrame:
     """Typed media snapshots, one per media and ingest date, with the derived channel."""
-    return Warehouse(spark, root).silver.media
+    return Warehouse(spark, root).media
 
 
 def silver_stats_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Typed lifetime counters per media and ingest date."""
-    return Warehouse(spark, root).silver.stats_snapshot
+    return Warehouse(spark, root).stats_snapshot
 
 
 def silver_stats_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily statistics per media and day, the latest pull winning."""
-    return Warehouse(spark, root).silver.stats_daily
+    return Warehouse(spark, root).stats_daily
 
 
 def silver_engagement_curve(spark: SparkSession, root: str) -> DataFrame:
     """Retention curves, one row per position."""
-    return Warehouse(spark, root).silver.engagement_curve
+    return Warehouse(spark, root).engagement_curve
 
 
 def silver_events(spark: SparkSession, root: str) -> DataFrame:
     """Viewing sessions, one per event key, the latest delivery winning."""
-    return Warehouse(spark, root).silver.events
+    return Warehouse(spark, root).events
 
 
 def silver_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Visitor profiles, one per key, the latest pull and activity winning."""
-    return Warehouse(spark, root).silver.visitors
+    return Warehouse(spark, root).visitors
 
 
 def media_channel(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def tracked_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_media(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).gold.dim_media
+    return Warehouse(spark, root).dim_media
 
 
 def visitor_last_event(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +92,7 @@ def visitor_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_visitor(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).gold.dim_visitor
+    return Warehouse(spark, root).dim_visitor
 
 
 def daily_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -100,19 +100,19 @@ def daily_audience(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_media_daily(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).gold.fact_media_daily
+    return Warehouse(spark, root).fact_media_daily
 
 
 def fact_media_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).gold.fact_media_engagement
+    return Warehouse(spark, root).fact_media_engagement
 
 
 def fact_media_cumulative(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).gold.fact_media_cumulative
+    return Warehouse(spark, root).fact_media_cumulative
 
 
 def fact_engagement_curve(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).gold.fact_engagement_curve
+    return Warehouse(spark, root).fact_engagement_curve
 
 
 # ---------------------------------------------------------------- reports
@@ -120,17 +120,17 @@ def fact_engagement_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_media_performance(spark: SparkSession, root: str) -> DataFrame:
     """Loads, plays, play rate and hours by title, channel, year and month."""
-    g = Warehouse(spark, root).gold
-    return reports.monthly_media_performance(g.fact_media_daily, g.dim_media, g.dim_date)
+    g = Warehouse(spark, root)
+    return reports.monthly_media_performance(g.fact_media_daily, g.dim_media, g.calendar)
 
 
 def weekly_channel_performance(spark: SparkSession, root: str) -> DataFrame:
-    g = Warehouse(spark, root).gold
-    return reports.weekly_channel_performance(g.fact_media_daily, g.dim_media, g.dim_date)
+    g = Warehouse(spark, root)
+    return reports.weekly_channel_performance(g.fact_media_daily, g.dim_media, g.calendar)
 
 
 def report_window(spark: SparkSession, root: str, days: int = reports.DEFAULT_WINDOW_DAYS) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.report_window(g.fact_media_daily, g.fact_media_cumulative, days)
 
 
@@ -139,54 +139,54 @@ def _range(g, start, end):
 
 
 def overview_kpis(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.overview_kpis(g.fact_media_daily, *_range(g, start, end))
 
 
 def rolling_trend(spark: SparkSession, root: str, start=None, end=None, n: int = 7) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.rolling_trend(g.fact_media_daily, *_range(g, start, end), n)
 
 
 def media_comparison(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.media_comparison(g.fact_media_daily, g.dim_media, *_range(g, start, end))
 
 
 def cumulative_plays(spark: SparkSession, root: str) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.cumulative_plays(g.fact_media_cumulative, g.dim_media)
 
 
 def audience_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.audience_kpis(Warehouse(spark, root).gold.dim_visitor)
+    return reports.audience_kpis(Warehouse(spark, root).dim_visitor)
 
 
 def top_countries(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return reports.top_countries(Warehouse(spark, root).gold.dim_visitor, k)
+    return reports.top_countries(Warehouse(spark, root).dim_visitor, k)
 
 
 def top_platforms(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
-    return reports.top_platforms(Warehouse(spark, root).gold.dim_visitor, k)
+    return reports.top_platforms(Warehouse(spark, root).dim_visitor, k)
 
 
 def watch_depth_histogram(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.watch_depth_histogram(g.fact_media_engagement, g.dim_media, width)
 
 
 def latest_retention_curve(spark: SparkSession, root: str) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.latest_retention_curve(g.fact_engagement_curve, g.dim_media)
 
 
 def overall_engagement_by_media(spark: SparkSession, root: str) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.overall_engagement_by_media(g.fact_engagement_curve, g.dim_media)
 
 
 def daily_vs_cumulative(spark: SparkSession, root: str) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return reports.daily_vs_cumulative(g.fact_media_daily, g.fact_media_cumulative, g.fact_media_engagement, g.dim_media)
 
 
@@ -194,12 +194,12 @@ def daily_vs_cumulative(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_media_audience(spark: SparkSession, root: str) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return audience.country_media_audience(g.fact_media_engagement, g.dim_visitor)
 
 
 def platform_watch_depth(spark: SparkSession, root: str) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return audience.platform_watch_depth(g.fact_media_engagement, g.dim_visitor)
 
 
@@ -217,17 +217,17 @@ def conversion_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def media_title_history(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return audience.media_title_history(w.silver.media, w.gold.dim_media)
+    return audience.media_title_history(w.media, w.dim_media)
 
 
 def watch_time_vs_reported_hours(spark: SparkSession, root: str) -> DataFrame:
-    g = Warehouse(spark, root).gold
+    g = Warehouse(spark, root)
     return audience.watch_time_vs_reported_hours(g.fact_media_daily, g.fact_media_engagement)
 
 
 def new_vs_returning_visitors(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return audience.new_vs_returning_visitors(w.gold.fact_media_engagement, model.visitor_activity(w.tracked))
+    return audience.new_vs_returning_visitors(w.fact_media_engagement, model.visitor_activity(w.tracked))
 
 
 def approx_daily_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +247,7 @@ def approx_watch_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_model(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return quality.reconcile_model(w.tracked, w.silver.stats_daily, w.gold)
+    return quality.reconcile_model(w.tracked, w.stats_daily, w.gold)
 
 
 def referential_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -259,22 +259,22 @@ def restated_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return quality.daily_feed_gaps(Warehouse(spark, root).silver.stats_daily)
+    return quality.daily_feed_gaps(Warehouse(spark, root).stats_daily)
 
 
 def late_event_arrivals(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return quality.late_event_arrivals(w.pulls.events, w.silver.events)
+    return quality.late_event_arrivals(w.pulls.events, w.events)
 
 
 def untracked_media_events(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return quality.untracked_media_events(w.silver.events, w.silver.media)
+    return quality.untracked_media_events(w.events, w.media)
 
 
 def visitor_profile_coverage(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return quality.visitor_profile_coverage(w.gold.dim_visitor, w.silver.visitors)
+    return quality.visitor_profile_coverage(w.dim_visitor, w.visitors)
 
 
 def reconcile_feeds(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -307,7 +307,7 @@ def advance_watermarks(spark: SparkSession, root: str, run_date=None) -> DataFra
 
 
 def events_retention_floor(spark: SparkSession, root: str, run_date=incremental.DEFAULT_RUN_DATE, days: int = incremental.RETENTION_DAYS) -> DataFrame:
-    return incremental.events_retention_floor(Warehouse(spark, root).gold.dim_media, run_date, days)
+    return incremental.events_retention_floor(Warehouse(spark, root).dim_media, run_date, days)
 
 
 def lookback_window_start(
@@ -315,7 +315,7 @@ def lookback_window_start(
 ) -> DataFrame:
     w = Warehouse(spark, root)
     state = incremental.watermark_state(w.control("feed_marks"), incremental.tracked_media(w.pulls.media))
-    floors = incremental.events_retention_floor(w.gold.dim_media, run_date)
+    floors = incremental.events_retention_floor(w.dim_media, run_date)
     return incremental.lookback_window_start(state, floors, lookback_days)
 
 
@@ -329,7 +329,7 @@ def pull_request_plan(
     w = Warehouse(spark, root)
     media = incremental.tracked_media(w.pulls.media)
     state = incremental.watermark_state(w.control("feed_marks"), media)
-    floors = incremental.events_retention_floor(w.gold.dim_media, run_date)
+    floors = incremental.events_retention_floor(w.dim_media, run_date)
     windows = incremental.lookback_window_start(state, floors, lookback_days)
     return incremental.pull_request_plan(windows, media, run_date, backfill)
 

@@ -1,8 +1,9 @@
 """Lazily built layers of the warehouse over one folder of pull tables.
 
 ``Warehouse(spark, root)`` reads the six pulls below ``root`` and exposes
-silver, gold and the tracked sessions as DataFrames built on first use.
-Nothing is computed until a query acts on a result.
+each silver and gold table as a DataFrame built on first use, so a job
+plans only the tables it reads.  Nothing is computed until a job acts on a
+result.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import model
+from reelhouse.operators import clean, model
 from reelhouse.operators.calendar import date_dimension
-from reelhouse.operators.clean import Silver, build_silver
 from reelhouse.session import ensure_utc
 from reelhouse.sources.pulls import Pulls, read_pulls, read_table
 
@@ -31,18 +31,80 @@ class Warehouse:
     def control(self, table: str) -> DataFrame:
         return read_table(self.spark, self.root, table)
 
+    # ------------------------------------------------------------ silver
+
+    @cached_property
+    def media(self) -> DataFrame:
+        return clean.silver_media(self.pulls.media)
+
+    @cached_property
+    def stats_snapshot(self) -> DataFrame:
+        return clean.silver_stats_snapshot(self.pulls.stats)
+
+    @cached_property
+    def stats_daily(self) -> DataFrame:
+        return clean.silver_stats_daily(self.pulls.daily)
+
+    @cached_property
+    def engagement_curve(self) -> DataFrame:
+        return clean.silver_engagement_curve(self.pulls.curves)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return clean.silver_events(self.pulls.events)
+
+    @cached_property
+    def visitors(self) -> DataFrame:
+        return clean.silver_visitors(self.pulls.visitors)
+
     @cached_property
-    def silver(self) -> Silver:
-        return build_silver(self.pulls)
+    def silver(self) -> clean.Silver:
+        return clean.Silver(
+            self.media, self.stats_snapshot, self.stats_daily, self.engagement_curve, self.events, self.visitors
+        )
 
     @cached_property
     def calendar(self) -> DataFrame:
         return date_dimension(self.spark)
 
+    # ------------------------------------------------------------ gold
+
     @cached_property
     def tracked(self) -> DataFrame:
-        return model.tracked_silver_events(self.silver.events, self.silver.media)
+        return model.tracked_silver_events(self.events, self.media)
+
+    @cached_property
+    def dim_media(self) -> DataFrame:
+        return model.dim_media(clean.clean_media(self.pulls.media))
+
+    @cached_property
+    def dim_visitor(self) -> DataFrame:
+        return model.dim_visitor(self.tracked, self.visitors)
+
+    @cached_property
+    def fact_media_daily(self) -> DataFrame:
+        return model.fact_media_daily(self.stats_daily, model.daily_audience(self.tracked))
+
+    @cached_property
+    def fact_media_engagement(self) -> DataFrame:
+        return model.fact_media_engagement(self.tracked, self.dim_media, self.fact_media_daily)
+
+    @cached_property
+    def fact_media_cumulative(self) -> DataFrame:
+        return model.fact_media_cumulative(self.stats_snapshot)
+
+    @cached_property
+    def fact_engagement_curve(self) -> DataFrame:
+        return model.fact_engagement_curve(self.engagement_curve)
 
     @cached_property
     def gold(self) -> model.Gold:
-        return model.build_gold(self.silver, self.calendar)
+        return model.Gold(
+            self.dim_media,
+            self.calendar,
+            self.dim_visitor,
+            self.fact_media_daily,
+            self.fact_media_engagement,
+            self.fact_media_cumulative,
+            self.fact_engagement_curve,
+        )
