@@ -427,3 +427,10 @@ def daily_refresh(spark: SparkSession, root: str, run_date=None, full_rebuild: b
     return refresh.daily_refresh(
         spark, w.pulls, w.control("feed_marks"), f"{base}/bronze", TableStore(spark, f"{base}/tables"), run_date, full_rebuild
     )
+
+
+def media_co_viewing(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of media with shared tracked visitors."""
+    from reelhouse.operators.coviewing import media_co_viewing as _co_viewing
+
+    return _co_viewing(Warehouse(spark, root).tracked)

@@ -113,13 +113,15 @@ def restated_days(daily_pulls: DataFrame) -> DataFrame:
         *row_order(typed, ("media_id", "date", "ingest_date"))
     )
     ranked = typed.withColumn("_winner", F.row_number().over(per_delivery) == 1)
-    winner_date = F.when(F.col("_winner"), F.col("ingest_date"))
+    # Non-winning rows sort after every winner for min_by and before every winner for max_by.
+    first_key = F.when(F.col("_winner"), F.col("ingest_date")).otherwise(F.lit("9999-12-31").cast("date"))
+    last_key = F.when(F.col("_winner"), F.col("ingest_date")).otherwise(F.lit("0001-01-01").cast("date"))
     agg = ranked.groupBy("media_id", "date").agg(
         F.count_distinct("ingest_date").alias("deliveries"),
         F.min("ingest_date").alias("first_ingest_date"),
         F.max("ingest_date").alias("last_ingest_date"),
-        F.min_by("load_count", winner_date).alias("first_load_count"),
-        F.max_by("load_count", winner_date).alias("last_load_count"),
+        F.min_by("load_count", first_key).alias("first_load_count"),
+        F.max_by("load_count", last_key).alias("last_load_count"),
         F.count_distinct(F.struct("load_count", "play_count", "hours_watched")).alias("_values"),
     )
     return agg.where(F.col("deliveries") >= 2).select(
