@@ -8,6 +8,6 @@ ok AS (SELECT * FROM typed WHERE date IS NOT NULL),
 win AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY media_id, date, ingest_date
   ORDER BY load_count DESC NULLS LAST, play_count DESC NULLS LAST, hours_watched DESC NULLS LAST) = 1),
 g AS (SELECT media_id, date, count(*) AS deliveries, min(ingest_date) AS first_ingest_date, max(ingest_date) AS last_ingest_date,
-  arg_min(load_count, ingest_date) AS first_load_count, arg_max(load_count, ingest_date) AS last_load_count FROM win GROUP BY ALL),
+  arg_min_null(load_count, ingest_date) AS first_load_count, arg_max_null(load_count, ingest_date) AS last_load_count FROM win GROUP BY ALL),
 ch AS (SELECT media_id, date, count(*) > 1 AS changed FROM (SELECT DISTINCT media_id, date, load_count, play_count, hours_watched FROM ok) GROUP BY ALL)
 SELECT g.*, ch.changed FROM g JOIN ch USING (media_id, date) WHERE deliveries >= 2
