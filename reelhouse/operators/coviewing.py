@@ -11,13 +11,20 @@ visitor, and a visitor who watched many media costs one row of X.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Tasks run this module's functions in Python workers; shipping them by value
+# lets executors run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Dense block budget: visitors x media cells multiplied at once.
 BLOCK_CELLS = 8_000_000
 # Media per tile of the product, bounding a tile's result to TILE x TILE counts.

@@ -1,0 +1,80 @@
+"""Paging and retry rules of the remote fetchers, with an in-process transport (no network)."""
+
+from __future__ import annotations
+
+import json
+
+from reelhouse.sources import remote
+
+
+class Scripted:
+    """A made-up remote service for the test: answers from a fixed script of (status, body)."""
+
+    def __init__(self, script):
+        self.script = list(script)
+        self.calls = []
+
+    def __call__(self, request, params):
+        self.calls.append(params)
+        return self.script.pop(0) if self.script else (200, [])
+
+
+def _no_sleep(_):
+    return None
+
+
+def test_retry_then_success():
+    t = Scripted([(503, None), (503, None), (200, [1])])
+    status, body, attempts, _ = remote.call_with_retry(t, {}, {}, sleep=_no_sleep)
+    assert (status, body, attempts) == (200, [1], 3)
+
+
+def test_retry_exhausted_has_no_status():
+    waits = []
+    t = Scripted([(503, None)] * 5)
+    status, _, attempts, _ = remote.call_with_retry(t, {}, {}, sleep=waits.append)
+    assert (status, attempts) == (None, 5)
+    assert waits == [1, 2, 4, 8]
+
+
+def test_fatal_statuses_fail_at_once():
+    for code in (401, 403, 404, 500):
+        status, _, attempts, _ = remote.call_with_retry(Scripted([(code, None)]), {}, {}, sleep=_no_sleep)
+        assert (status, attempts) == (code, 1)
+
+
+def test_paging_rules():
+    full, short = list(range(100)), list(range(40))
+    pages = list(remote.walk_pages(Scripted([(200, full), (200, short)]), {"params": '{"start_date": "2026-09-01"}'}, sleep=_no_sleep))
+    assert [p["records"] for p in pages] == [100, 40]
+    assert all(json.loads(p["params"])["start_date"] == "2026-09-01" for p in pages)
+    pages = list(remote.walk_pages(Scripted([(200, full), (200, [])]), {}, sleep=_no_sleep))
+    assert len(pages) == 2
+    pages = list(remote.walk_pages(Scripted([(200, full)] * 5), {}, max_pages=2, sleep=_no_sleep))
+    assert len(pages) == 2
+
+
+class Catalog:
+    """A made-up paged service for the test: media 'm1' has 250 records, others 0; key 'bad' fails."""
+
+    def __call__(self, request, params):
+        if "key" in params:
+            return (404, None) if params["key"] == "bad" else (200, {"visitor_key": params["key"]})
+        total = 250 if request["media_id"] == "m1" else 0
+        lo = (params["page"] - 1) * params["per_page"]
+        return 200, list(range(lo, min(total, lo + params["per_page"])))
+
+
+def test_fetch_pages_and_keys_on_executors(spark):
+    requests = spark.createDataFrame(
+        [("events", "m1", '{"start_date": "2026-09-01"}'), ("events", "m2", "{}")], "feed string, media_id string, params string"
+    )
+    pages = remote.fetch_pages(requests, Catalog(), requests_per_minute=None).collect()
+    by_media = {}
+    for p in pages:
+        by_media.setdefault(p["media_id"], []).append(p["records"])
+    assert sorted(by_media["m1"]) == [50, 100, 100] and by_media["m2"] == [0]
+    keys = spark.createDataFrame([("v1",), ("bad",)], "visitor_key string")
+    found, failed = remote.split_lookups(remote.fetch_by_key(keys, Catalog(), requests_per_minute=None))
+    assert [r["key"] for r in found.collect()] == ["v1"]
+    assert [r["key"] for r in failed.collect()] == ["bad"]
