@@ -434,3 +434,22 @@ def media_co_viewing(spark: SparkSession, root: str) -> DataFrame:
     from reelhouse.operators.coviewing import media_co_viewing as _co_viewing
 
     return _co_viewing(Warehouse(spark, root).tracked)
+
+
+def incremental_gold_refresh(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Build silver and gold through the previous ingest date, then refresh gold for ``run_date`` incrementally."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.functions import path_ingest_date
+    from reelhouse.plans import gold as gold_plan
+    from reelhouse.plans import incremental_gold
+    from reelhouse.plans import silver as silver_plan
+    from reelhouse.operators.calendar import date_dimension
+
+    w = Warehouse(spark, root)
+    run_date = run_date or incremental.latest_ingest_date(w.pulls)
+    store = _store(spark, "warehouse")
+    earlier = w.pulls.restrict(lambda df: df.where(path_ingest_date("file_path") < F.lit(run_date).cast("date")))
+    silver_plan.rebuild_silver(spark, earlier, store, "seed")
+    gold_plan.build_and_publish(spark, silver_plan.read_silver(store), date_dimension(spark), store, "seed")
+    return incremental_gold.refresh_facts(spark, w.pulls, store, run_date)
