@@ -135,22 +135,23 @@ def report_window(spark: SparkSession, root: str, days: int = reports.DEFAULT_WI
 
 
 def _range(g, start, end):
-    return reports.resolve_window(g.fact_media_daily, g.fact_media_cumulative, start, end)
+    return reports.window_rows(g.fact_media_daily, g.fact_media_cumulative, start, end)
 
 
 def overview_kpis(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    g = Warehouse(spark, root)
-    return reports.overview_kpis(g.fact_media_daily, *_range(g, start, end))
+    """Headline totals over a date range (default: the report window)."""
+    return reports.overview_totals(_range(Warehouse(spark, root), start, end))
 
 
 def rolling_trend(spark: SparkSession, root: str, start=None, end=None, n: int = 7) -> DataFrame:
-    g = Warehouse(spark, root)
-    return reports.rolling_trend(g.fact_media_daily, *_range(g, start, end), n)
+    """Per media moving means over a date range (default: the report window)."""
+    return reports.rolling_means(_range(Warehouse(spark, root), start, end), n)
 
 
 def media_comparison(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Per media totals over a date range (default: the report window)."""
     g = Warehouse(spark, root)
-    return reports.media_comparison(g.fact_media_daily, g.dim_media, *_range(g, start, end))
+    return reports.media_totals(_range(g, start, end), g.dim_media)
 
 
 def cumulative_plays(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,6 @@ or generated with ``explode`` instead of joined.
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,14 +70,6 @@ def weekly_channel_performance(daily_fact: DataFrame, media_dim: DataFrame, cale
     )
 
 
-@dataclass(frozen=True)
-class ReportWindow:
-    as_of_date: dt.date | None
-    first_date: dt.date | None
-    last_date: dt.date | None
-    default_start: dt.date | None
-
-
 def report_window(daily_fact: DataFrame, cumulative_fact: DataFrame, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """One row: latest snapshot date, first and last data date, default range start.
 
@@ -103,21 +92,33 @@ def report_window(daily_fact: DataFrame, cumulative_fact: DataFrame, days: int =
     )
 
 
-def resolve_window(daily_fact: DataFrame, cumulative_fact: DataFrame, start=None, end=None, days: int = DEFAULT_WINDOW_DAYS):
-    """Fill missing range bounds from :func:`report_window` (one small row to the driver).
+def window_rows(
+    daily_fact: DataFrame, cumulative_fact: DataFrame, start=None, end=None, days: int = DEFAULT_WINDOW_DAYS
+) -> DataFrame:
+    """Daily rows within [start, end]; a missing bound comes from :func:`report_window`.
 
-    Literal bounds let the range filter reach the scan as a pushed-down
-    predicate, which a join to the window row would not.
+    Given bounds are literal filters.  Missing ones come from the one-row
+    window aggregate joined back as a broadcast, so the range is resolved
+    inside the same job (the aggregate and the rows share their shuffles)
+    instead of by a separate action on the driver.
     """
     if start is not None and end is not None:
-        return start, end
-    row = report_window(daily_fact, cumulative_fact, days).first()
-    return (row["default_start"] if start is None else start, row["last_date"] if end is None else end)
+        return date_range(daily_fact, start, end)
+    bounds = report_window(daily_fact, cumulative_fact, days).select(
+        (F.lit(start).cast("date") if start is not None else F.col("default_start")).alias("_start"),
+        (F.lit(end).cast("date") if end is not None else F.col("last_date")).alias("_end"),
+    )
+    inside = (F.col("date") >= F.col("_start")) & (F.col("date") <= F.col("_end"))
+    return daily_fact.join(F.broadcast(bounds), inside, "inner").drop("_start", "_end")
 
 
 def overview_kpis(daily_fact: DataFrame, start, end) -> DataFrame:
     """One row of totals over the range; an empty range gives zeros."""
-    rows = date_range(daily_fact, start, end)
+    return overview_totals(date_range(daily_fact, start, end))
+
+
+def overview_totals(rows: DataFrame) -> DataFrame:
+    """One row of totals over daily rows already limited to a range."""
     agg = rows.agg(
         F.coalesce(F.sum("load_count"), F.lit(0)).cast("bigint").alias("loads"),
         F.coalesce(F.sum("play_count"), F.lit(0)).cast("bigint").alias("plays"),
@@ -132,12 +133,16 @@ def overview_kpis(daily_fact: DataFrame, start, end) -> DataFrame:
 
 
 def rolling_trend(daily_fact: DataFrame, start, end, n: int = 7) -> DataFrame:
-    """Per media, moving means of loads and plays over the last ``n`` rows (partial windows allowed).
+    """Per media, moving means of loads and plays over the last ``n`` rows (partial windows allowed)."""
+    return rolling_means(date_range(daily_fact, start, end), n)
+
+
+def rolling_means(rows: DataFrame, n: int = 7) -> DataFrame:
+    """Moving means over daily rows already limited to a range.
 
     The window is per media over its daily rows, so its size is bounded by
     the number of days in the range, not by traffic.
     """
-    rows = date_range(daily_fact, start, end)
     w = Window.partitionBy("media_id").orderBy("date").rowsBetween(-(n - 1), 0)
     return rows.select(
         "media_id",
@@ -151,9 +156,13 @@ def rolling_trend(daily_fact: DataFrame, start, end, n: int = 7) -> DataFrame:
 
 def media_comparison(daily_fact: DataFrame, media_dim: DataFrame, start, end) -> DataFrame:
     """Per media over the range: totals, play rate, title, duration and summed daily uniques."""
+    return media_totals(date_range(daily_fact, start, end), media_dim)
+
+
+def media_totals(rows: DataFrame, media_dim: DataFrame) -> DataFrame:
+    """Per media totals over daily rows already limited to a range."""
     totals = (
-        date_range(daily_fact, start, end)
-        .groupBy("media_id")
+        rows.groupBy("media_id")
         .agg(
             F.sum("load_count").alias("loads"),
             F.sum("play_count").alias("plays"),
