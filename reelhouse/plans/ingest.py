@@ -1,0 +1,153 @@
+"""The daily ingest: plan the requests, fetch them on executors, land pages, advance marks.
+
+1. ``pull_request_plan`` gives one request per feed and tracked media (and
+   the visitors request).  A run's plan is stored under its run date and
+   reused when the same run date runs again, so a rerun asks for the same
+   windows even after marks have moved.
+2. Windowed and paged requests are walked with retries by
+   :func:`reelhouse.sources.remote.fetch_pages`; single-record requests and
+   visitor lookups go through :func:`reelhouse.sources.remote.fetch_by_key`.
+   Fetched pages are checkpointed once, because Spark may re-run a task and a
+   second fetch could differ.
+3. Records are unpacked with the feeds' declared schemas and landed as pages
+   (``<feed>/ingest_date=<run date>/media_id=<id>/page_NNNN``), replacing only
+   the pages landed; lookups are packed about 100 to a page.
+4. The call log is stored by run date, and marks advance only after landing
+   succeeded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from reelhouse.operators import incremental
+from reelhouse.plans.refresh import advance_and_store_marks
+from reelhouse.session import checkpoint_root, ensure_utc
+from reelhouse.sources import bronze, remote
+from reelhouse.sources.pulls import FEED_TO_PULL, PULL_TABLES
+from reelhouse.sources.store import TableStore
+
+# Remote endpoint of each feed.
+ENDPOINTS = {
+    "media": "medias/show",
+    "media_stats": "stats/medias",
+    "media_engagement": "stats/medias/engagement",
+    "media_stats_daily": "stats/medias/by_date",
+    "events": "stats/events",
+    "visitors": "visitors",
+}
+SINGLE_RECORD_FEEDS = ("media", "media_stats", "media_engagement")
+LOOKUPS_PER_PAGE = 100
+
+CALL_LOG_COLUMNS = ("run_date", "endpoint", "media_id", "page", "params", "status", "attempts", "seconds", "records")
+
+
+def stored_plan(spark: SparkSession, store: TableStore, run_date, plan: DataFrame) -> DataFrame:
+    """The plan stored for ``run_date`` if there is one, else ``plan``, stored for reruns."""
+    existing = store.read("request_plans")
+    if existing is not None:
+        rows = existing.where(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
+        if not rows.isEmpty():
+            return rows
+    with_date = plan.withColumn("run_date", F.lit(run_date).cast("date"))
+    if existing is not None:
+        with_date = existing.where(F.col("run_date") != F.lit(run_date).cast("date")).unionByName(with_date)
+    store.write({"request_plans": with_date.checkpoint(eager=True)})
+    return store.read("request_plans").where(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
+
+
+def _payload_schema(feed: str) -> StructType:
+    schema = PULL_TABLES[FEED_TO_PULL[feed]][1]
+    return StructType([f for f in schema.fields if f.name != "file_path"])
+
+
+def _page_path(feed: str, run_date, media, page) -> F.Column:
+    media_part = F.lit("") if feed == "visitors" else F.concat(F.lit("media_id="), media, F.lit("/"))
+    return F.concat(
+        F.lit(f"{feed}/ingest_date={run_date}/"), media_part, F.lit("page_"), F.lpad(page.cast("string"), 4, "0"), F.lit(".json")
+    )
+
+
+def _records(pages: DataFrame, feed: str, run_date) -> DataFrame:
+    """Landed records of one feed from fetched page bodies (lists, or one object per page)."""
+    schema = _payload_schema(feed)
+    rows = pages.where((F.col("feed") == feed) & (F.col("status") == 200))
+    if feed in SINGLE_RECORD_FEEDS:
+        parsed = rows.select(_page_path(feed, run_date, F.col("media_id"), F.lit(1)).alias("file_path"), F.from_json("body", schema).alias("r"))
+    else:
+        parsed = rows.select(
+            _page_path(feed, run_date, F.col("media_id"), F.col("page")).alias("file_path"),
+            F.explode(F.from_json("body", ArrayType(schema))).alias("r"),
+        )
+    return parsed.select("file_path", *[F.col("r")[f.name].alias(f.name) for f in schema.fields])
+
+
+def request_params(plan: DataFrame) -> DataFrame:
+    """Request rows with endpoint and JSON filters from plan rows."""
+    window = F.to_json(
+        F.struct(F.date_format("start_date", "yyyy-MM-dd").alias("start_date"), F.date_format("end_date", "yyyy-MM-dd").alias("end_date"), F.col("media_id"))
+    )
+    return plan.select(
+        "feed",
+        "media_id",
+        "scope",
+        F.element_at(F.create_map(*[x for k, v in ENDPOINTS.items() for x in (F.lit(k), F.lit(v))]), F.col("feed")).alias("endpoint"),
+        F.when(F.col("scope") == "window", window).when(F.col("scope") == "whole", F.to_json(F.struct("media_id"))).otherwise(F.lit("{}")).alias("params"),
+    )
+
+
+def run_daily_ingest(
+    spark: SparkSession,
+    plan: DataFrame,
+    transport,
+    bronze_root: str,
+    store: TableStore,
+    marks: DataFrame,
+    media: DataFrame,
+    run_date,
+    per_page: int = remote.PER_PAGE,
+    max_pages: int | None = None,
+    **fetch_options,
+) -> DataFrame:
+    """Fetch, land and log one run; returns the run's call summary per endpoint and media."""
+    ensure_utc(spark)
+    checkpoint_root(spark)
+    requests = request_params(stored_plan(spark, store, run_date, plan))
+    paged = remote.fetch_pages(requests.where(F.col("scope").isin("window", "all")), transport, per_page, max_pages, **fetch_options)
+    single = remote.fetch_single(requests.where(F.col("scope") == "whole"), transport, **fetch_options)
+    fetched = paged.unionByName(single).checkpoint(eager=True)
+    landed_feeds = {}
+    for feed in ("media", "media_stats", "media_engagement", "media_stats_daily", "events"):
+        landed_feeds[feed] = _records(fetched, feed, run_date)
+    events_today = landed_feeds["events"]
+    lookups = requests.where((F.col("feed") == "visitors") & (F.col("scope") == "by_key"))
+    visitor_pages = fetched.where(F.col("feed") == "visitors")
+    if not lookups.isEmpty():
+        keys = incremental.visitor_refresh_keys(events_today, run_date)
+        found, _failed = remote.split_lookups(remote.fetch_by_key(keys, transport, **fetch_options).checkpoint(eager=True))
+        n_pages = max(1, -(-found.count() // LOOKUPS_PER_PAGE))
+        page = (F.pmod(F.xxhash64("key"), F.lit(n_pages)) + 1).cast("int")
+        schema = _payload_schema("visitors")
+        landed_feeds["visitors"] = found.select(
+            _page_path("visitors", run_date, F.lit(None), page).alias("file_path"), F.from_json("body", schema).alias("r")
+        ).select("file_path", *[F.col("r")[f.name].alias(f.name) for f in schema.fields])
+    else:
+        landed_feeds["visitors"] = _records(visitor_pages, "visitors", run_date)
+    for feed, records in landed_feeds.items():
+        bronze.land_feed(records, bronze_root, feed)
+    log = fetched.select(
+        F.lit(run_date).cast("date").alias("run_date"),
+        F.element_at(F.create_map(*[x for k, v in ENDPOINTS.items() for x in (F.lit(k), F.lit(v))]), F.col("feed")).alias("endpoint"),
+        "media_id", "page", "params", "status", "attempts", "seconds", "records",
+    )
+    previous = store.read("fetch_calls")
+    if previous is not None:
+        log = previous.where(F.col("run_date") != F.lit(run_date).cast("date")).unionByName(log)
+    store.write({"fetch_calls": log.checkpoint(eager=True)})
+    landed = bronze.scan_landed(spark, bronze_root, run_date)
+    advance_and_store_marks(spark, store, marks, media, landed, run_date)
+    return incremental.ingest_call_summary(store.read("fetch_calls").where(F.col("run_date") == F.lit(run_date).cast("date")))
+
+
