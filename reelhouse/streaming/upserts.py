@@ -27,12 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.operators import clean, model
-from reelhouse.operators.merge import merge_latest
+from reelhouse.operators.merge import BUCKET, BUCKETS, bucket_of, merge_touched_buckets
 from reelhouse.session import checkpoint_root
 
-BUCKETS = 64
-BUCKET = "key_bucket"
-
 
 @dataclass(frozen=True)
 class UpsertSpec:
@@ -48,10 +45,6 @@ DAILY_STATS = UpsertSpec(clean.clean_stats_daily, clean.DAILY_KEYS, clean.daily_
 VISITORS = UpsertSpec(clean.clean_visitors, clean.VISITOR_KEYS, clean.visitor_order)
 
 
-def bucket_of(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 def read_stored(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(table_path)
@@ -67,12 +60,9 @@ def upsert_batch(
     """Merge one cleaned micro-batch into the stored table; returns the rewritten rows (checkpointed)."""
     spark = batch.sparkSession
     checkpoint_root(spark)
-    incoming = spec.cleaner(batch).withColumn(BUCKET, bucket_of(spec.keys, buckets))
-    stored = read_stored(spark, table_path, incoming.schema)
-    if stored is not None:
-        touched = incoming.select(BUCKET).distinct()
-        stored = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-    merged = merge_latest(stored, incoming, (BUCKET, *spec.keys), spec.order()).checkpoint(eager=True)
+    incoming = spec.cleaner(batch)
+    stored = read_stored(spark, table_path, incoming.withColumn(BUCKET, bucket_of(spec.keys, buckets)).schema)
+    merged = merge_touched_buckets(stored, incoming, spec.keys, spec.order(), buckets).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
