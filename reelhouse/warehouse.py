@@ -108,3 +108,56 @@ class Warehouse:
             self.fact_media_cumulative,
             self.fact_engagement_curve,
         )
+
+
+class StoredWarehouse:
+    """The same layers read from published tables instead of rebuilt from pulls.
+
+    Reports and checks take DataFrames, so they run unchanged over a store
+    that ``silver_daily_load`` / ``gold_build`` / ``daily_refresh`` maintain::
+
+        w = StoredWarehouse(spark, "/shared/warehouse/tables")
+        reports.monthly_media_performance(w.fact_media_daily, w.dim_media, w.calendar)
+    """
+
+    SILVER = {
+        "media": "media",
+        "stats_snapshot": "media_stats_snapshot",
+        "stats_daily": "media_stats_daily",
+        "engagement_curve": "media_engagement",
+        "events": "events",
+        "visitors": "visitors",
+    }
+    GOLD = (
+        "dim_media",
+        "dim_visitor",
+        "fact_media_daily",
+        "fact_media_engagement",
+        "fact_media_cumulative",
+        "fact_engagement_curve",
+    )
+
+    def __init__(self, spark: SparkSession, store_root: str):
+        from reelhouse.sources.store import TableStore
+
+        self.spark = ensure_utc(spark)
+        self.store = TableStore(spark, store_root)
+
+    def _read(self, table: str) -> DataFrame:
+        from reelhouse.operators.merge import BUCKET
+
+        frame = self.store.read(table)
+        if frame is None:
+            raise KeyError(f"table {table!r} has not been published")
+        return frame.drop(BUCKET) if BUCKET in frame.columns else frame
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in self.SILVER:
+            return self._read(self.SILVER[name])
+        if name in self.GOLD:
+            return self._read(name)
+        if name == "calendar":
+            return self._read("dim_date")
+        if name == "tracked":
+            return model.tracked_silver_events(self._read("events"), self._read("media"))
+        raise AttributeError(name)
