@@ -57,14 +57,8 @@ def _block_pairs(visitors: np.ndarray, media: np.ndarray) -> pd.DataFrame:
     )
 
 
-def _partition_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    if not parts:
-        return
-    frame = pd.concat(parts, ignore_index=True)
-    if frame.empty:
-        return
-    frame = frame.sort_values("visitor_key", kind="stable")
+def _blocks(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Partial pair counts of whole visitors, in chunks of at most BLOCK_CELLS incidence cells."""
     v = frame["visitor_key"].to_numpy(dtype=object)
     m = frame["media_id"].to_numpy(dtype=object)
     n_media = max(1, len(pd.unique(m)))
@@ -78,11 +72,37 @@ def _partition_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield block
 
 
+def _partition_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stream a partition sorted by visitor, one Arrow batch at a time.
+
+    A visitor's rows may continue into the next batch, so the last visitor
+    of each batch is carried over; memory is one batch plus one visitor's
+    distinct media.
+    """
+    carry = None
+    for batch in batches:
+        frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+        if frame.empty:
+            continue
+        last = frame["visitor_key"].iat[-1]
+        tail = (frame["visitor_key"] == last).to_numpy()
+        carry = frame[tail]
+        done = frame[~tail]
+        if len(done):
+            yield from _blocks(done)
+    if carry is not None and len(carry):
+        yield from _blocks(carry)
+
+
 def media_co_viewing(tracked: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per unordered media pair (media_a < media_b) sharing visitors: shared, visitors_a, visitors_b."""
     incidence = tracked.select("visitor_key", "media_id").distinct()
     n = partitions or int(tracked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partial = incidence.repartition(n, "visitor_key").mapInPandas(_partition_pairs, PAIR_SCHEMA)
+    partial = (
+        incidence.repartition(n, "visitor_key")
+        .sortWithinPartitions("visitor_key")
+        .mapInPandas(_partition_pairs, PAIR_SCHEMA)
+    )
     shared = partial.groupBy("media_a", "media_b").agg(F.sum("shared").alias("shared_visitors"))
     per_media = incidence.groupBy("media_id").agg(F.count(F.lit(1)).alias("visitors"))
     a = per_media.select(F.col("media_id").alias("media_a"), F.col("visitors").alias("visitors_a"))
