@@ -270,7 +270,7 @@ def late_event_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def untracked_media_events(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return quality.untracked_media_events(w.events, w.media)
+    return quality.untracked_media_events(w.events, w.media_ids)
 
 
 def visitor_profile_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators import clean, model
 from reelhouse.operators.calendar import date_dimension
@@ -69,9 +70,14 @@ class Warehouse:
 
     # ------------------------------------------------------------ gold
 
+    @cached_property
+    def media_ids(self) -> DataFrame:
+        """Media ids of the media table: every hashed_id delivered (no dedup needed for a key set)."""
+        return self.pulls.media.select(F.col("hashed_id").alias("media_id"))
+
     @cached_property
     def tracked(self) -> DataFrame:
-        return model.tracked_silver_events(self.events, self.media)
+        return model.tracked_silver_events(self.events, self.media_ids)
 
     @cached_property
     def dim_media(self) -> DataFrame:
