@@ -102,3 +102,12 @@ def test_calendar(spark):
     assert (jan1["week_of_year"], jan1["year"], jan1["day_name"], jan1["date_key"]) == (53, 2027, "Friday", 20270101)
     sunday = cal.where("date = DATE'2026-09-27'").first()
     assert (sunday["day_of_week"], sunday["is_weekend"]) == (1, True)
+
+
+def test_personal_fields_never_reach_gold(spark, data_dir):
+    from reelhouse.operators.model import PERSONAL_FIELDS
+    from reelhouse.warehouse import Warehouse
+
+    w = Warehouse(spark, f"{data_dir}/sf0.001")
+    for table in w.gold.tables().values():
+        assert not set(PERSONAL_FIELDS) & set(table.columns)
