@@ -122,10 +122,10 @@ def audience_updater(events_path: str, audience_path: str, raw_schema: StructTyp
     """A batch hook that refreshes the (media, day) audience slices a batch may have changed.
 
     A batch changes the days of its own rows and the days its keys held
-    before; both are read from the batch and the pre-batch stored table is
-    not needed because the batch rows with those keys were just rewritten.
+    before (kept in a small key-to-day table partitioned like the events).
     The audience table is partitioned by date, so only touched days are
-    rewritten; a late row updates its old day however old.
+    rewritten; a late row updates its old day however old, and a day left
+    without sessions ends with no rows.
     """
 
     def update(batch: DataFrame, merged: DataFrame, batch_id: int) -> None:
@@ -142,7 +142,21 @@ def audience_updater(events_path: str, audience_path: str, raw_schema: StructTyp
                 touched = touched.unionByName(prior.join(keys, "event_key", "left_semi").select("date"))
         touched = touched.distinct()
         day_rows = events.join(F.broadcast(touched), F.to_date("received_at") == touched["date"], "left_semi")
-        fresh = audience_slices(day_rows).checkpoint(eager=True)
+        # One placeholder row per touched day (NULL media, dropped on read)
+        # makes every touched day's partition be replaced, even a day whose
+        # last session moved away.
+        placeholders = touched.select(
+            F.lit(None).cast("string").alias("media_id"),
+            F.lit(None).cast("long").alias("unique_visitors"),
+            F.lit(None).cast("long").alias("event_count"),
+            "date",
+        )
+        fresh = (
+            audience_slices(day_rows)
+            .select("media_id", "unique_visitors", "event_count", "date")
+            .unionByName(placeholders)
+            .checkpoint(eager=True)
+        )
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -184,8 +198,11 @@ _KEY_DAY_SCHEMA = StructType.fromJson(
 
 
 def read_audience(spark: SparkSession, audience_path: str) -> DataFrame:
-    return spark.read.schema(_AUDIENCE_SCHEMA).parquet(audience_path).select(
-        "media_id", "date", "unique_visitors", "event_count"
+    return (
+        spark.read.schema(_AUDIENCE_SCHEMA)
+        .parquet(audience_path)
+        .where(F.col("media_id").isNotNull())
+        .select("media_id", "date", "unique_visitors", "event_count")
     )
 
 

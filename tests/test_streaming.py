@@ -66,3 +66,21 @@ def test_streaming_audience_matches_batch(spark, data_dir):
     events = clean.silver_events(raw)
     expected = upserts.audience_slices(events).select("media_id", "date", "unique_visitors", "event_count")
     assert rows(got.toPandas()) == rows(expected.toPandas())
+
+
+def test_audience_day_emptied_by_a_later_delivery(spark):
+    """A session re-delivered with a new time leaves its old day empty (made-up rows for the test)."""
+    from reelhouse.sources.pulls import EVENT_PULLS
+
+    folder = tempfile.mkdtemp(prefix="src-moved-")
+    first = [("events/ingest_date=2026-09-01/media_id=m1/page_0001.json", "e1", "m1", "v1", "2026-08-30T10:00:00Z")]
+    later = [("events/ingest_date=2026-09-02/media_id=m1/page_0001.json", "e1", "m1", "v1", "2026-08-31T10:00:00Z")]
+    cols = ["file_path", "event_key", "media_id", "visitor_key", "received_at"]
+    for i, data in enumerate((first, later)):
+        df = spark.createDataFrame(data, cols)
+        for f in EVENT_PULLS.fields:
+            if f.name not in cols:
+                df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+        df.select(*[f.name for f in EVENT_PULLS.fields]).coalesce(1).write.parquet(f"{folder}/batch={i}")
+    got = jobs.drain_audience(spark, folder + "/*")
+    assert [(str(r["date"]), r["unique_visitors"], r["event_count"]) for r in got.collect()] == [("2026-08-31", 1, 1)]
