@@ -248,7 +248,7 @@ def approx_watch_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_model(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return quality.reconcile_model(w.tracked, w.stats_daily, w.gold)
+    return quality.reconcile_model(w.tracked, w.stats_daily, w.fact_media_engagement, w.fact_media_daily, w.dim_visitor)
 
 
 def referential_checks(spark: SparkSession, root: str) -> DataFrame:

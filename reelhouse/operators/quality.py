@@ -15,10 +15,22 @@ from reelhouse.operators.clean import typed_stats_daily
 from reelhouse.operators.merge import row_order
 
 
-def _side(frame: DataFrame, check: str, side: str, value) -> DataFrame:
-    return frame.agg(F.coalesce(value, F.lit(0)).cast("bigint").alias("value")).select(
-        F.lit(check).alias("check"), F.lit(side).alias("side"), "value"
+def _sides(frame: DataFrame, specs: list[tuple[str, str, object]]) -> DataFrame:
+    """One global aggregate over ``frame`` giving several ``(check, side, value)`` rows.
+
+    Empty sums count as 0.  Computing every figure of one input in a single
+    aggregate scans that input once.
+    """
+    agg = frame.agg(*[F.coalesce(e, F.lit(0)).cast("bigint").alias(f"v{i}") for i, (_c, _s, e) in enumerate(specs)])
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("check"), F.lit(side).alias("side"), F.col(f"v{i}").alias("value"))
+                for i, (c, side, _e) in enumerate(specs)
+            ]
+        )
     )
+    return agg.select(rows.alias("r")).select("r.check", "r.side", "r.value")
 
 
 def _checks(sides: list[DataFrame], order: list[str]) -> DataFrame:
@@ -35,7 +47,13 @@ def _checks(sides: list[DataFrame], order: list[str]) -> DataFrame:
     )
 
 
-def reconcile_model(tracked: DataFrame, stats_daily: DataFrame, gold) -> DataFrame:
+def reconcile_model(
+    tracked: DataFrame,
+    stats_daily: DataFrame,
+    engagement_fact: DataFrame,
+    daily_fact: DataFrame,
+    visitor_dim: DataFrame,
+) -> DataFrame:
     """The four silver-versus-gold equalities that gate publishing gold."""
     names = [
         "events_vs_engagement_plays",
@@ -44,14 +62,11 @@ def reconcile_model(tracked: DataFrame, stats_daily: DataFrame, gold) -> DataFra
         "media_days_silver_vs_gold",
     ]
     sides = [
-        _side(tracked, names[0], "expected", F.count(F.lit(1))),
-        _side(gold.fact_media_engagement, names[0], "actual", F.sum("play_count")),
-        _side(stats_daily, names[1], "expected", F.sum("play_count")),
-        _side(gold.fact_media_daily, names[1], "actual", F.sum("play_count")),
-        _side(tracked, names[2], "expected", F.count_distinct("visitor_key")),
-        _side(gold.dim_visitor, names[2], "actual", F.count(F.lit(1))),
-        _side(stats_daily, names[3], "expected", F.count(F.lit(1))),
-        _side(gold.fact_media_daily, names[3], "actual", F.count(F.lit(1))),
+        _sides(tracked, [(names[0], "expected", F.count(F.lit(1))), (names[2], "expected", F.count_distinct("visitor_key"))]),
+        _sides(stats_daily, [(names[1], "expected", F.sum("play_count")), (names[3], "expected", F.count(F.lit(1)))]),
+        _sides(engagement_fact, [(names[0], "actual", F.sum("play_count"))]),
+        _sides(daily_fact, [(names[1], "actual", F.sum("play_count")), (names[3], "actual", F.count(F.lit(1)))]),
+        _sides(visitor_dim, [(names[2], "actual", F.count(F.lit(1)))]),
     ]
     return _checks(sides, names)
 
@@ -69,10 +84,9 @@ def referential_checks(gold) -> DataFrame:
     )
     orphans = fact_media.join(gold.dim_media.select("media_id"), "media_id", "left_anti")
     sides = [
-        _side(orphans, names[0], "expected", F.lit(0)),
-        _side(orphans, names[0], "actual", F.count(F.lit(1))),
-        _side(gold.dim_visitor, names[1], "expected", F.count(F.lit(1))),
-        _side(gold.fact_media_engagement, names[1], "actual", F.count_distinct("visitor_id")),
+        _sides(orphans, [(names[0], "expected", F.lit(0)), (names[0], "actual", F.count(F.lit(1)))]),
+        _sides(gold.dim_visitor, [(names[1], "expected", F.count(F.lit(1)))]),
+        _sides(gold.fact_media_engagement, [(names[1], "actual", F.count_distinct("visitor_id"))]),
     ]
     return _checks(sides, names)
 
