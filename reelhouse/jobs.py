@@ -9,11 +9,24 @@ it.  Jobs that maintain stored tables live in :mod:`reelhouse.plans`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelhouse.functions import path_ingest_date
 from reelhouse.operators import approx, audience, incremental, model, quality, reports
+from reelhouse.operators.calendar import date_dimension as _date_dimension
+from reelhouse.operators.clean import build_silver
 from reelhouse.operators.clean import media_channel as _media_channel
 from reelhouse.operators.clean import rejected_rows as _rejected_rows
+from reelhouse.operators.coviewing import media_co_viewing as _co_viewing
+from reelhouse.plans import gold as gold_plan
+from reelhouse.plans import incremental_gold
+from reelhouse.plans import refresh
+from reelhouse.plans import silver as silver_plan
+from reelhouse.session import new_workspace
+from reelhouse.sources import bronze
 from reelhouse.sources.bronze import landed_page_inventory as _landed_page_inventory
+from reelhouse.sources.pulls import on_ingest_date, up_to_ingest_date
+from reelhouse.sources.store import TableStore
 from reelhouse.warehouse import Warehouse
 
 # ---------------------------------------------------------------- silver
@@ -80,38 +93,47 @@ def tracked_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_media(spark: SparkSession, root: str) -> DataFrame:
+    """Media dimension: the latest metadata snapshot of each media."""
     return Warehouse(spark, root).dim_media
 
 
 def visitor_last_event(spark: SparkSession, root: str) -> DataFrame:
+    """Per visitor, network, place and device of the latest tracked session."""
     return model.visitor_last_event(Warehouse(spark, root).tracked)
 
 
 def visitor_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per visitor: first and last tracked session time, session count, distinct media."""
     return model.visitor_activity(Warehouse(spark, root).tracked)
 
 
 def dim_visitor(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor dimension for visitors with tracked sessions, without personal fields."""
     return Warehouse(spark, root).dim_visitor
 
 
 def daily_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per media and UTC day: exact distinct visitors and session count."""
     return model.daily_audience(Warehouse(spark, root).tracked)
 
 
 def fact_media_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily feed per media and day with play rate and session audience."""
     return Warehouse(spark, root).fact_media_daily
 
 
 def fact_media_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per media, visitor and UTC day: plays, watch depth, watch time, play rate."""
     return Warehouse(spark, root).fact_media_engagement
 
 
 def fact_media_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime counters per media and snapshot date, as reported."""
     return Warehouse(spark, root).fact_media_cumulative
 
 
 def fact_engagement_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Retention curve points per media and snapshot date."""
     return Warehouse(spark, root).fact_engagement_curve
 
 
@@ -125,11 +147,13 @@ def monthly_media_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_channel_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Loads, plays, play rate and hours by channel and ISO week."""
     g = Warehouse(spark, root)
     return reports.weekly_channel_performance(g.fact_media_daily, g.dim_media, g.calendar)
 
 
 def report_window(spark: SparkSession, root: str, days: int = reports.DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Report header dates: as-of date, first and last data date, default range start."""
     g = Warehouse(spark, root)
     return reports.report_window(g.fact_media_daily, g.fact_media_cumulative, days)
 
@@ -155,38 +179,46 @@ def media_comparison(spark: SparkSession, root: str, start=None, end=None) -> Da
 
 
 def cumulative_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Reported lifetime plays per media and snapshot date, with the title."""
     g = Warehouse(spark, root)
     return reports.cumulative_plays(g.fact_media_cumulative, g.dim_media)
 
 
 def audience_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor count, distinct countries and mobile share of tracked visitors."""
     return reports.audience_kpis(Warehouse(spark, root).dim_visitor)
 
 
 def top_countries(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k countries with most tracked visitors."""
     return reports.top_countries(Warehouse(spark, root).dim_visitor, k)
 
 
 def top_platforms(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """The k platforms with most tracked visitors."""
     return reports.top_platforms(Warehouse(spark, root).dim_visitor, k)
 
 
 def watch_depth_histogram(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
+    """Per media, visitor-days by maximum percent watched in right-closed bins."""
     g = Warehouse(spark, root)
     return reports.watch_depth_histogram(g.fact_media_engagement, g.dim_media, width)
 
 
 def latest_retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Curve points at the latest snapshot date, positions as percent of the video."""
     g = Warehouse(spark, root)
     return reports.latest_retention_curve(g.fact_engagement_curve, g.dim_media)
 
 
 def overall_engagement_by_media(spark: SparkSession, root: str) -> DataFrame:
+    """Overall engagement per media at the latest snapshot date."""
     g = Warehouse(spark, root)
     return reports.overall_engagement_by_media(g.fact_engagement_curve, g.dim_media)
 
 
 def daily_vs_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """Per media: summed daily figures against the latest lifetime counters."""
     g = Warehouse(spark, root)
     return reports.daily_vs_cumulative(g.fact_media_daily, g.fact_media_cumulative, g.fact_media_engagement, g.dim_media)
 
@@ -195,51 +227,62 @@ def daily_vs_cumulative(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_media_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per media and visitor country: distinct visitors, plays and visitor-days."""
     g = Warehouse(spark, root)
     return audience.country_media_audience(g.fact_media_engagement, g.dim_visitor)
 
 
 def platform_watch_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Watch depth by visitor platform and mobile flag."""
     g = Warehouse(spark, root)
     return audience.platform_watch_depth(g.fact_media_engagement, g.dim_visitor)
 
 
 def embed_host_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per media and embedding host: sessions, visitors, mean percent viewed."""
     return audience.embed_host_audience(Warehouse(spark, root).tracked)
 
 
 def viewing_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked sessions by UTC weekday and hour."""
     return audience.viewing_hour_profile(Warehouse(spark, root).tracked)
 
 
 def conversion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per media and conversion type: converted sessions, visitors and share."""
     return audience.conversion_counts(Warehouse(spark, root).tracked)
 
 
 def media_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each title a media carried across snapshots."""
     w = Warehouse(spark, root)
     return audience.media_title_history(w.media, w.dim_media)
 
 
 def watch_time_vs_reported_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per media-day with sessions: reported against estimated hours watched."""
     g = Warehouse(spark, root)
     return audience.watch_time_vs_reported_hours(g.fact_media_daily, g.fact_media_engagement)
 
 
 def new_vs_returning_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Per media and UTC day: first-time versus returning visitors."""
     w = Warehouse(spark, root)
     return audience.new_vs_returning_visitors(w.fact_media_engagement, model.visitor_activity(w.tracked))
 
 
 def approx_daily_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per media and UTC day: sketched distinct visitors and exact sessions."""
     return approx.approx_daily_audience(Warehouse(spark, root).tracked)
 
 
 def approx_monthly_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Per media and month: sketched distinct visitors and exact sessions."""
     return approx.approx_monthly_visitors(Warehouse(spark, root).tracked)
 
 
 def approx_watch_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per media: approximate median and 90th percentile of percent viewed."""
     return approx.approx_watch_depth_quantiles(Warehouse(spark, root).tracked)
 
 
@@ -247,42 +290,46 @@ def approx_watch_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_model(spark: SparkSession, root: str) -> DataFrame:
+    """The four silver-versus-gold equalities that gate publishing gold."""
     w = Warehouse(spark, root)
     return quality.reconcile_model(w.tracked, w.stats_daily, w.fact_media_engagement, w.fact_media_daily, w.dim_visitor)
 
 
 def referential_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Fact media in the media dimension; fact visitors match the visitor dimension."""
     return quality.referential_checks(Warehouse(spark, root).gold)
 
 
 def restated_days(spark: SparkSession, root: str) -> DataFrame:
+    """Media-days delivered on several ingest dates, with first and last loads."""
     return quality.restated_days(Warehouse(spark, root).pulls.daily)
 
 
 def daily_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per media, days missing from the merged daily series."""
     return quality.daily_feed_gaps(Warehouse(spark, root).stats_daily)
 
 
 def late_event_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """How many days after their UTC day sessions were first delivered."""
     w = Warehouse(spark, root)
     return quality.late_event_arrivals(w.pulls.events, w.events)
 
 
 def untracked_media_events(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions whose media is not in the media table, per media id."""
     w = Warehouse(spark, root)
     return quality.untracked_media_events(w.events, w.media_ids)
 
 
 def visitor_profile_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked visitors with and without a profile; profiles never tracked."""
     w = Warehouse(spark, root)
     return quality.visitor_profile_coverage(w.dim_visitor, w.visitors)
 
 
 def reconcile_feeds(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Raw versus silver counts for one ingest date (default: the latest)."""
-    from reelhouse.sources.pulls import on_ingest_date, up_to_ingest_date
-    from reelhouse.operators.clean import build_silver
-
     w = Warehouse(spark, root)
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
     upto = build_silver(w.pulls.restrict(lambda df: up_to_ingest_date(df, run_date)))
@@ -296,11 +343,13 @@ def reconcile_feeds(spark: SparkSession, root: str, run_date=None) -> DataFrame:
 
 
 def watermark_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current high-water mark per feed and tracked media."""
     w = Warehouse(spark, root)
     return incremental.watermark_state(w.control("feed_marks"), incremental.tracked_media(w.pulls.media))
 
 
 def advance_watermarks(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Marks after one ingest date (default: the latest): never moving back."""
     w = Warehouse(spark, root)
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
     state = incremental.watermark_state(w.control("feed_marks"), incremental.tracked_media(w.pulls.media))
@@ -308,12 +357,14 @@ def advance_watermarks(spark: SparkSession, root: str, run_date=None) -> DataFra
 
 
 def events_retention_floor(spark: SparkSession, root: str, run_date=incremental.DEFAULT_RUN_DATE, days: int = incremental.RETENTION_DAYS) -> DataFrame:
+    """Earliest day an events pull may start, per tracked media."""
     return incremental.events_retention_floor(Warehouse(spark, root).dim_media, run_date, days)
 
 
 def lookback_window_start(
     spark: SparkSession, root: str, run_date=incremental.DEFAULT_RUN_DATE, lookback_days: int = incremental.LOOKBACK_DAYS
 ) -> DataFrame:
+    """Start date of each windowed pull, per feed and tracked media."""
     w = Warehouse(spark, root)
     state = incremental.watermark_state(w.control("feed_marks"), incremental.tracked_media(w.pulls.media))
     floors = incremental.events_retention_floor(w.dim_media, run_date)
@@ -327,6 +378,7 @@ def pull_request_plan(
     backfill: bool = False,
     lookback_days: int = incremental.LOOKBACK_DAYS,
 ) -> DataFrame:
+    """The requests a run must send, per feed and tracked media."""
     w = Warehouse(spark, root)
     media = incremental.tracked_media(w.pulls.media)
     state = incremental.watermark_state(w.control("feed_marks"), media)
@@ -336,32 +388,27 @@ def pull_request_plan(
 
 
 def visitor_refresh_keys(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Visitor keys whose profiles a run must refresh."""
     w = Warehouse(spark, root)
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
     return incremental.visitor_refresh_keys(w.pulls.events, run_date)
 
 
 def ingest_call_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, endpoint and media: calls, records, failures, retries, seconds."""
     return incremental.ingest_call_summary(Warehouse(spark, root).control("fetch_calls"))
 
 
 # ---------------------------------------------------------------- stored tables
 
 
-def _store(spark: SparkSession, name: str):
-    from reelhouse.session import new_workspace
-    from reelhouse.sources.store import TableStore
-
+def _store(spark: SparkSession, name: str) -> TableStore:
+    """A new, empty table store below the session's checkpoint folder."""
     return TableStore(spark, new_workspace(spark, name))
 
 
 def bronze_landing(spark: SparkSession, root: str, bronze_root: str | None = None) -> DataFrame:
     """Land every pull row as raw JSON pages and return the inventory of landed pages, read back."""
-    from pyspark.sql import functions as F
-
-    from reelhouse.session import new_workspace
-    from reelhouse.sources import bronze
-
     target = bronze_root or new_workspace(spark, "bronze")
     bronze.land_pulls(Warehouse(spark, root).pulls, target)
     landed = bronze.scan_landed(spark, target)
@@ -371,11 +418,6 @@ def bronze_landing(spark: SparkSession, root: str, bronze_root: str | None = Non
 
 def silver_daily_load(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Fold one ingest date (default: the latest) into silver left by all earlier dates."""
-    from pyspark.sql import functions as F
-
-    from reelhouse.functions import path_ingest_date
-    from reelhouse.plans import silver as silver_plan
-
     w = Warehouse(spark, root)
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
     store = _store(spark, "silver")
@@ -386,30 +428,22 @@ def silver_daily_load(spark: SparkSession, root: str, run_date=None) -> DataFram
 
 def silver_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all seven silver tables from every landed date into a new store."""
-    from reelhouse.plans import silver as silver_plan
-
     return silver_plan.rebuild_silver(spark, Warehouse(spark, root).pulls, _store(spark, "silver"))
 
 
 def silver_replay_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Fold every landed date in order from empty silver; row counts after each date."""
-    from reelhouse.plans import silver as silver_plan
-
     return silver_plan.replay_by_date(spark, Warehouse(spark, root).pulls, _store(spark, "silver"))
 
 
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
     """Build, reconcile and publish gold from silver over all dates."""
-    from reelhouse.plans import gold as gold_plan
-
     w = Warehouse(spark, root)
     return gold_plan.build_and_publish(spark, w.silver, w.calendar, _store(spark, "gold"))
 
 
 def gold_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Build gold, expose it as SQL views and count each view through SQL."""
-    from reelhouse.plans import gold as gold_plan
-
     w = Warehouse(spark, root)
     store = _store(spark, "gold")
     gold_plan.build_and_publish(spark, w.silver, w.calendar, store)
@@ -418,10 +452,6 @@ def gold_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, root: str, run_date=None, full_rebuild: bool = False) -> DataFrame:
     """Land, fold and model one run date (default: the latest) into a new warehouse folder."""
-    from reelhouse.plans import refresh
-    from reelhouse.session import new_workspace
-    from reelhouse.sources.store import TableStore
-
     w = Warehouse(spark, root)
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
     base = new_workspace(spark, "warehouse")
@@ -432,25 +462,15 @@ def daily_refresh(spark: SparkSession, root: str, run_date=None, full_rebuild: b
 
 def media_co_viewing(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of media with shared tracked visitors."""
-    from reelhouse.operators.coviewing import media_co_viewing as _co_viewing
-
     return _co_viewing(Warehouse(spark, root).tracked)
 
 
 def incremental_gold_refresh(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Build silver and gold through the previous ingest date, then refresh gold for ``run_date`` incrementally."""
-    from pyspark.sql import functions as F
-
-    from reelhouse.functions import path_ingest_date
-    from reelhouse.plans import gold as gold_plan
-    from reelhouse.plans import incremental_gold
-    from reelhouse.plans import silver as silver_plan
-    from reelhouse.operators.calendar import date_dimension
-
     w = Warehouse(spark, root)
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
     store = _store(spark, "warehouse")
     earlier = w.pulls.restrict(lambda df: df.where(path_ingest_date("file_path") < F.lit(run_date).cast("date")))
     silver_plan.rebuild_silver(spark, earlier, store, "seed")
-    gold_plan.build_and_publish(spark, silver_plan.read_silver(store), date_dimension(spark), store, "seed")
+    gold_plan.build_and_publish(spark, silver_plan.read_silver(store), _date_dimension(spark), store, "seed")
     return incremental_gold.refresh_facts(spark, w.pulls, store, run_date)
