@@ -474,3 +474,9 @@ def incremental_gold_refresh(spark: SparkSession, root: str, run_date=None) -> D
     silver_plan.rebuild_silver(spark, earlier, store, "seed")
     gold_plan.build_and_publish(spark, silver_plan.read_silver(store), _date_dimension(spark), store, "seed")
     return incremental_gold.refresh_facts(spark, w.pulls, store, run_date)
+
+
+def retention_half_point(spark: SparkSession, root: str) -> DataFrame:
+    """Per media at the latest snapshot: where the audience first falls below half its opening level."""
+    g = Warehouse(spark, root)
+    return reports.retention_half_point(g.fact_engagement_curve, g.dim_media)

@@ -253,15 +253,10 @@ def latest_snapshot_rows(frame: DataFrame, date_col: str = "snapshot_date") -> D
     return frame.join(F.broadcast(latest), date_col)
 
 
-def latest_retention_curve(curve_fact: DataFrame, media_dim: DataFrame) -> DataFrame:
-    """Curve points of the latest snapshot date, positions rescaled to percent of the video.
-
-    The point count per media comes from a window over one curve (at most
-    a few hundred points), not from a join.
-    """
+def _scaled_latest_points(curve_fact: DataFrame) -> DataFrame:
     rows = latest_snapshot_rows(curve_fact)
     n = F.count(F.lit(1)).over(Window.partitionBy("media_id"))
-    scaled = rows.select(
+    return rows.select(
         "media_id",
         "snapshot_date",
         "position",
@@ -269,9 +264,40 @@ def latest_retention_curve(curve_fact: DataFrame, media_dim: DataFrame) -> DataF
         "engagement",
         "rewatch",
     )
+
+
+def latest_retention_curve(curve_fact: DataFrame, media_dim: DataFrame) -> DataFrame:
+    """Curve points of the latest snapshot date, positions rescaled to percent of the video.
+
+    The point count per media comes from a window over one curve (at most
+    a few hundred points), not from a join.
+    """
+    scaled = _scaled_latest_points(curve_fact)
     return scaled.join(media_dim.select("media_id", "title"), "media_id", "left").orderBy("media_id", "position")
 
 
+def retention_half_point(curve_fact: DataFrame, media_dim: DataFrame, share: float = 0.5) -> DataFrame:
+    """Where each video's audience first falls below ``share`` of its opening level.
+
+    At the latest snapshot date: start_engagement is the value at the first
+    position; half_position and half_x_percent are the first position (and
+    its percent of the video) whose engagement is below share x start; NULL
+    when the curve never falls that far.
+    """
+    points = _scaled_latest_points(curve_fact).where(F.col("position").isNotNull())
+    start = F.min_by("engagement", "position").over(Window.partitionBy("media_id"))
+    marked = points.withColumn("_start", start)
+    below = F.col("engagement") < F.col("_start") * share
+    agg = marked.groupBy("media_id", "snapshot_date").agg(
+        F.first("_start").alias("start_engagement"),
+        F.min(F.when(below, F.col("position"))).alias("half_position"),
+        F.min(F.when(below, F.col("x_percent"))).alias("half_x_percent"),
+    )
+    return agg.join(media_dim.select("media_id", "title"), "media_id", "left").select(
+        "media_id", "title", "snapshot_date", "start_engagement", "half_position", "half_x_percent"
+    )
+
+
 def overall_engagement_by_media(curve_fact: DataFrame, media_dim: DataFrame) -> DataFrame:
     """Overall engagement per media at the latest snapshot date (value of its first point)."""
     rows = latest_snapshot_rows(curve_fact).select("media_id", "position", "overall_engagement")

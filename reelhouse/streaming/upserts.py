@@ -19,14 +19,14 @@ again, which is a no-op, so no batch is lost or applied twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.operators import clean, model
+from reelhouse.operators import clean
 from reelhouse.operators.merge import BUCKET, BUCKETS, bucket_of, merge_touched_buckets
 from reelhouse.session import checkpoint_root
 
@@ -204,16 +204,3 @@ def read_audience(spark: SparkSession, audience_path: str) -> DataFrame:
         .where(F.col("media_id").isNotNull())
         .select("media_id", "date", "unique_visitors", "event_count")
     )
-
-
-__all__ = [
-    "EVENTS",
-    "DAILY_STATS",
-    "VISITORS",
-    "UpsertSpec",
-    "start_upsert",
-    "stored_table",
-    "audience_updater",
-    "read_audience",
-    "model",
-]
