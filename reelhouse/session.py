@@ -45,3 +45,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, empty folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for large clusters.  Adaptive execution re-plans joins and
+# partition counts from measured sizes, splits skewed join partitions and
+# coalesces small ones; the shuffle partition count is an upper bound that
+# adaptive execution coalesces down from.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def _is_set(spark: SparkSession, key: str) -> bool:
+    """Whether the cluster or the user set ``key`` (not just Spark's default)."""
+    return key in dict(spark.sparkContext.getConf().getAll())
+
+
+def apply_scale_settings(spark: SparkSession, total_cores: int | None = None) -> dict[str, str]:
+    """Apply :data:`SCALE_SETTINGS` where the session does not set them already.
+
+    With ``total_cores``, the shuffle partition count becomes three times the
+    cluster's cores (adaptive execution coalesces it down for small stages).
+    Returns the settings that were applied.
+    """
+    wanted = dict(SCALE_SETTINGS)
+    if total_cores:
+        wanted["spark.sql.shuffle.partitions"] = str(3 * total_cores)
+    applied = {}
+    for key, value in wanted.items():
+        explicit = key == "spark.sql.shuffle.partitions" and total_cores
+        if explicit or not _is_set(spark, key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

@@ -111,3 +111,16 @@ def test_personal_fields_never_reach_gold(spark, data_dir):
     w = Warehouse(spark, f"{data_dir}/sf0.001")
     for table in w.gold.tables().values():
         assert not set(PERSONAL_FIELDS) & set(table.columns)
+
+
+def test_scale_settings_keep_cluster_values(spark):
+    from reelhouse.session import SCALE_SETTINGS, apply_scale_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        applied = apply_scale_settings(spark)
+        assert "spark.sql.shuffle.partitions" not in applied
+        assert set(applied) <= set(SCALE_SETTINGS)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
