@@ -21,6 +21,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _SEPARATES = np.zeros(256, bool)
 _SEPARATES[[9, 10, 11, 12, 13, 32]] = True
 
+#: ASCII capitals to small letters, all else as it is.
+LOWER = bytes(range(256)).lower()
+#: The same, with every ASCII character that is neither letter nor digit as a space.
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER)
+
 
 class _Powers:
     """Powers of an odd number modulo 2^64, extended to the longest text seen."""
@@ -57,14 +62,14 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 class Words:
     """The words of a list of texts (bytes or None).
 
-    `starts` and `ends` give each word's place in `buffer`, `doc` the index of its text, and
+    `table` changes single bytes first, as bytes.translate does.  `starts` and `ends` give each word's place in `buffer`, `doc` the index of its text, and
     `first` the index of each text's first word, closed by the number of words.
     """
 
-    def __init__(self, texts: list[bytes | None], lower: bool = False):
+    def __init__(self, texts: list[bytes | None], table: bytes | None = None):
         texts = [t or b"" for t in texts]
         joined = b"\n".join(texts)
-        self.buffer = np.frombuffer(joined.lower() if lower else joined, np.uint8)
+        self.buffer = np.frombuffer(joined.translate(table), np.uint8)
         inside = np.zeros(len(self.buffer) + 2, np.int8)
         inside[1:-1] = ~_SEPARATES[self.buffer]
         turns = np.diff(inside)
@@ -76,7 +81,7 @@ class Words:
         self.doc = np.repeat(np.arange(len(texts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES[self.buffer], self.starts, self.ends)
+        return span_hashes(_BYTE_VALUES.take(self.buffer, mode="clip"), self.starts, self.ends)
 
     def windows(self, n: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every n consecutive words of one text."""
