@@ -40,13 +40,19 @@ class Items:
     place: np.ndarray
 
 
+def _plain_words(texts: list[bytes | None]) -> Words:
+    """Words of letters and digits, in lower case in every script."""
+    escape = "surrogateescape"
+    return Words([t and t.decode(errors=escape).lower().encode(errors=escape) for t in texts], PLAIN)
+
+
 def _word_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """How often the corpus has each word of a sorted vocabulary, and its number of words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(len(vocabulary) + 1, np.int64), 0
         for _, texts in pieces(batches, "text"):
-            hashes = Words(texts, PLAIN).hashes()
+            hashes = _plain_words(texts).hashes()
             known = hashes[member(hashes, vocabulary)]
             counts[:-1] += np.bincount(np.searchsorted(vocabulary, known), minlength=len(vocabulary))
             total += len(hashes)
@@ -62,7 +68,7 @@ def _word_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, i
 
 def prepare_items(docs: DataFrame, ids: list[int], texts: list[str | None], n: int = SEED_WORDS, rare: float = RARE) -> Items:
     """Index test items by seeds that are rare in `docs`; an item shorter than a seed is sought as a whole."""
-    found = Words([None if t is None else t.encode() for t in texts], PLAIN)
+    found = _plain_words([None if t is None else t.encode() for t in texts])
     hashes = found.hashes()
     vocabulary, codes = np.unique(hashes, return_inverse=True)
     counts, total = _word_counts(docs, vocabulary)
@@ -124,7 +130,7 @@ def _passages(words: Words, hashes: np.ndarray, items: Items, n: int) -> Iterato
 
 def _leaks(texts: list[bytes | None], items: Items, n: int, min_score: float) -> dict[tuple[int, int], tuple[float, int, int]]:
     """Best match (score, first and last word) of each text and item that match."""
-    words = Words(texts, PLAIN)
+    words = _plain_words(texts)
     hashes = words.hashes()
     found: dict[tuple[int, int], tuple[float, int, int]] = {}
     for doc, item, begin, end in _passages(words, hashes, items, n):

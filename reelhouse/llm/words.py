@@ -68,7 +68,7 @@ class Words:
 
     def __init__(self, texts: list[bytes | None], table: bytes | None = None):
         texts = [t or b"" for t in texts]
-        joined = b"\n".join(texts)
+        joined = b"\n".join([*texts, b""])
         self.buffer = np.frombuffer(joined.translate(table), np.uint8)
         inside = np.zeros(len(self.buffer) + 2, np.int8)
         inside[1:-1] = ~_SEPARATES[self.buffer]
