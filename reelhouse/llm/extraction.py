@@ -48,7 +48,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("html", -1, set())]
+        self.elements = [Element("page", -1, set())]
         self.blocks: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
         self.unseen = self.links = 0
@@ -112,10 +112,12 @@ class Page(HTMLParser):
         self.elements[at].linked += words if self.links else 0
 
     def signs(self, i: int) -> set[str]:
-        """What speaks for or against an element, apart from its place."""
+        """What speaks for or against an element; nothing does for the page as a whole."""
+        if not i:
+            return set()
         e = self.elements[i]
         size = "none" if not e.words else "few" if e.words < 6 else "some" if e.words < 25 else "many"
-        return e.signs | {f"words {size}", f"under {self.elements[e.parent].tag if i else 'nothing'}"} | ({"linked"} if 2 * e.linked > e.words else set())
+        return e.signs | {f"words {size}", f"under {self.elements[e.parent].tag}"} | ({"linked"} if 2 * e.linked > e.words else set())
 
 
 @dataclass

@@ -31,4 +31,10 @@ PAGES = [
     """<body><div class="content" data-main><h2>{4}</h2><p>{5}</p><p>{10}</p><p>{4}</p><p>{18}</p></div><div class="footer">{7}</div></body>""",
     """<body data-main><h1>{5}</h1><p>{40}</p><p>{12}</p><p>{4}</p></body>""",
     """<body data-main><p>{17}</p></body>""",
+    "<p data-main>{17}</p>",
+    "<p data-main>{30}</p><p data-main>{6}</p>",
+    "<h1 data-main>{4}</h1><div data-main>{30}</div>",
+    """<body><header><h1>{1}</h1></header><div id="main" data-main><p>{60}</p><p>{22}</p></div><footer>{2}</footer></body>""",
+    """<body><header><h1><a>{2}</a></h1><h2>{5}</h2></header><article data-main><h1>{6}</h1><p>{30}</p></article><footer>{4}</footer></body>""",
+    """<body><header id="top"><h1>{3}</h1><p>{4}</p></header><main data-main><p>{30}</p><h2>{3}</h2><p>{41}</p></main></body>""",
 ]
