@@ -9,26 +9,28 @@ reaches its shard once per block, so no shard grows with the frequency of a valu
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
 
 
-def blocks_of(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int, int]:
+def blocks_of(docs: DataFrame, block_bytes: int = BLOCK_BYTES, **more: Column) -> tuple[DataFrame, int, int]:
     """Documents with a `block` number, how many blocks there are, and the bytes of all texts.
 
     Columns: `block`, `id` (the doc_id; rows without one count as last), `text`, and `row` with all columns.
-    The text inside `row` is emptied, since `text` has it.
+    The text inside `row` is emptied, since `text` has it.  `more` adds columns.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // block_bytes + 1
     row = F.struct(*[(F.lit(None).cast("string") if c == "text" else docs[c]).alias(c) for c in docs.columns])
     last = np.iinfo(np.int64).max
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    return docs.select(block.alias("block"), F.coalesce(F.col("doc_id").cast("long"), F.lit(int(last))).alias("id"), "text", row.alias("row")), count, size
+    return docs.select(block.alias("block"), F.coalesce(F.col("doc_id").cast("long"), F.lit(int(last))).alias("id"), "text", row.alias("row"), *[c.alias(n) for n, c in more.items()]), count, size
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -64,5 +66,14 @@ def member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
+def mapped(values: np.ndarray) -> np.ndarray:
+    """The same values in a nameless temporary file, mapped into memory, so that they can be paged out."""
+    if not len(values):
+        return values
+    with tempfile.TemporaryFile() as file:
+        values.tofile(file)
+        return np.memmap(file, values.dtype, "r", shape=values.shape)
+
+
 def texts_of(block: pa.Table) -> list[bytes | None]:
     return block.column("text").cast(pa.binary()).to_pylist()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.llm.blocks import BLOCK_BYTES, blocks_of, from_planes, member, pack, planes, shard_bounds, texts_of, unpack
 from reelhouse.llm.frames import unpacked
@@ -139,3 +140,10 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW, block_bytes: int
     row = parts.schema["row"].dataType.simpleString()
     result = blocks.cogroup(earlier.groupBy("block")).applyInArrow(lambda block, earlier: _cut(block, earlier, n), f"row {row}, text string, n_words bigint, n_removed bigint")
     return unpacked(result, "text", "n_words", "n_removed")
+
+
+def cut_repeated_passages(docs: DataFrame, n: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Documents with their columns, without repeating passages; those of which no word is left go.  `n_chars`, if there, follows the text."""
+    cut = remove_repeated_passages(docs, n, block_bytes).where("n_removed = 0 or n_removed < n_words")
+    cut = cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
+    return cut.select(docs.columns)
