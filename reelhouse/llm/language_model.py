@@ -24,8 +24,8 @@ from reelhouse.llm.frames import unpacked
 from reelhouse.llm.words import LOWER, Words
 
 START, END = np.uint64(1 << 63), np.uint64(1 << 62)
-#: Second words of pairs are told apart by the upper 48 bits of their hash.
-SHORT = np.uint64(16)
+#: Second words of pairs are told apart by the upper 40 bits of their hash.
+SHORT = np.uint64(24)
 
 _MESSAGE = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("data", pa.list_(pa.binary()))])
 _MESSAGE_SQL = "shard int, block int, data array<binary>"
@@ -55,54 +55,54 @@ class Tokens:
         words = Words(texts_of(block), LOWER)
         self.counts = words.counts + 1
         self.ends = np.cumsum(self.counts) - 1
-        self.hashes = np.full(int(self.counts.sum()), END)
-        inner = np.ones(len(self.hashes), bool)
-        inner[self.ends] = False
-        self.hashes[inner] = words.hashes()
-        self.before = np.roll(self.hashes, 1)
-        self.before[self.ends - self.counts + 1] = START
+        hashes = np.full(int(self.counts.sum()) + 1, END)
+        inner = np.ones(len(hashes), bool)
+        inner[self.ends] = inner[-1] = False
+        hashes[inner], hashes[-1] = words.hashes(), START
+        self.distinct, self.place = np.unique(hashes, return_inverse=True)
+        before = np.roll(self.place, 1)
+        before[self.ends - self.counts + 1] = self.place[-1]
+        self.place, self.before = self.place[:-1], before[:-1]
         self.trains = np.repeat(block.column("trains").to_numpy(), self.counts)
 
-    def words(self, spread: Spread) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct words, their training counts, each token's place among them, and where each shard's words begin."""
-        distinct, place = np.unique(self.hashes, return_inverse=True)
-        counts = np.bincount(place[self.trains], minlength=len(distinct))
-        return distinct, counts, place, np.searchsorted(spread.home(distinct), np.arange(spread.shards + 1))
+    def words(self, spread: Spread) -> tuple[np.ndarray, np.ndarray]:
+        """Training counts of the distinct words, and where each shard's words begin."""
+        counts = np.bincount(self.place[self.trains], minlength=len(self.distinct))
+        return counts, np.searchsorted(spread.home(self.distinct), np.arange(spread.shards + 1))
 
     def pairs(self, spread: Spread) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct pairs by shard: first and second words, training counts, each token's place, and where shards begin.
 
-        A frequent first word also gets one empty pair per shard that has some of its followers.
+        A frequent first word also gets one empty pair for each shard that may have some of its followers.
         """
-        spent = np.flatnonzero(np.isin(spread.words, self.before))
+        spent = np.flatnonzero(np.isin(spread.words, self.distinct))
         times = spread.parts[spent]
-        first = np.concatenate([self.before, np.repeat(spread.words[spent], times)])
-        second = np.concatenate([self.hashes >> SHORT, (np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)).astype(np.uint64)])
-        trains = np.append(self.trains, np.zeros(int(times.sum()), bool))
-        shard = spread.of_pairs(first, second)
-        order = np.lexsort((second, first, shard))
-        new = _turns(first[order], second[order])
-        place = np.empty(len(order), np.int64)
-        place[order] = np.cumsum(new) - 1
-        kept = order[new]
-        counts = np.bincount(place[trains], minlength=len(kept))
-        return first[kept], second[kept], counts, place[: len(self.hashes)], np.searchsorted(shard[kept], np.arange(spread.shards + 1))
-
-
-def _turns(*columns: np.ndarray) -> np.ndarray:
-    """Which rows of sorted columns differ from the row before."""
-    new = np.ones(len(columns[0]), bool)
-    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+        number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        most, size = int(times.max(initial=0)), len(self.distinct)
+        second = np.concatenate([np.arange(most, dtype=np.uint64), self.distinct >> SHORT])
+        first_at = np.concatenate([self.before, np.repeat(np.searchsorted(self.distinct, spread.words[spent]), times)])
+        second_at = np.concatenate([self.place + most, number])
+        shard = spread.of_pairs(self.distinct[first_at], second[second_at])
+        keys, place = np.unique((shard * size + first_at) * (size + most) + second_at, return_inverse=True)
+        shard, first_at = np.divmod(keys // (size + most), size)
+        counts = np.bincount(place[: len(self.place)][self.trains], minlength=len(keys))
+        return self.distinct[first_at], second[keys % (size + most)], counts, place[: len(self.place)], np.searchsorted(shard, np.arange(spread.shards + 1))
+
+
+def _turns(values: np.ndarray) -> np.ndarray:
+    """Which of sorted values differ from the one before."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
     return new
 
 
 def _short(second: np.ndarray) -> bytes:
-    """48-bit values as six byte planes."""
-    return planes(second)[: 6 * len(second)]
+    """40-bit values as five byte planes."""
+    return planes(second)[: 5 * len(second)]
 
 
 def _unshort(data: bytes) -> np.ndarray:
-    return from_planes(data + bytes(len(data) // 3), np.uint64)
+    return from_planes(data + bytes(len(data) // 5 * 3), np.uint64)
 
 
 def _table(rows: list[tuple[int, int, list[bytes]]]) -> pa.Table:
@@ -122,9 +122,9 @@ def _send_pairs(block: pa.Table, spread: Spread) -> pa.Table:
 
 def _send_words(block: pa.Table, spread: Spread) -> pa.Table:
     """To each shard: distinct words and their training counts."""
-    words, counts, _, cuts = Tokens(block).words(spread)
-    number = block.column("block")[0].as_py()
-    return _table([(s, number, [pack(words[a:b]), planes(counts[a:b].astype(np.uint32))]) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))])
+    tokens, number = Tokens(block), block.column("block")[0].as_py()
+    counts, cuts = tokens.words(spread)
+    return _table([(s, number, [pack(tokens.distinct[a:b]), planes(counts[a:b].astype(np.uint32))]) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))])
 
 
 def _of_count(counts: np.ndarray) -> np.ndarray:
@@ -133,19 +133,14 @@ def _of_count(counts: np.ndarray) -> np.ndarray:
 
 
 def _merge_pairs(sent: pa.Table, spread: Spread) -> pa.Table:
-    """Answers of one shard of pairs to all blocks, and to the shards of words (sent as block -1 - shard)."""
+    """Answers of one shard of pairs: to all blocks, marked by -1 - shard, and to the shards of words, marked by a negative block."""
     blocks, shard = sent.column("block").to_pylist(), sent.column("shard")[0].as_py()
     heads, sizes, second, counts = ([read(d[i]) for d in sent.column("data").to_pylist()] for i, read in enumerate([unpack, lambda d: from_planes(d, np.uint32), _unshort, lambda d: from_planes(d, np.uint32)]))
-    first = np.concatenate([np.repeat(h, s) for h, s in zip(heads, sizes, strict=True)])
+    contexts, context_at = np.unique(np.concatenate(heads), return_inverse=True)
     second, counts = np.concatenate(second), np.concatenate(counts)
-    order = np.lexsort((second, first))
-    new = _turns(first[order], second[order])
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(new) - 1
-    total = mapped(np.bincount(place, counts, new.sum()).astype(np.int64))
-    keys, followers = mapped(first[order][new]), mapped(second[order][new])
-    starts = np.flatnonzero(_turns(keys))
-    contexts = keys[starts]
+    keys, place = np.unique(np.repeat(context_at, np.concatenate(sizes)).astype(np.uint64) << np.uint64(40) | second, return_inverse=True)
+    keys, total = mapped(keys), mapped(np.bincount(place, counts, len(keys)).astype(np.int64))
+    starts = np.flatnonzero(_turns(keys >> np.uint64(40)))
     figures = [np.add.reduceat(x.astype(np.int64), starts) if len(starts) else starts for x in (total, total == 1, total == 2, total > 2)]
 
     rows, at = [], 0
@@ -154,16 +149,21 @@ def _merge_pairs(sent: pa.Table, spread: Spread) -> pa.Table:
         mine = place[at : at + int(s.sum())]
         at += len(mine)
         own = np.searchsorted(contexts, h)
-        rows.append((shard, block, [planes(total[mine].astype(np.uint32)), *(planes(f[own]) for f in figures), constants]))
-    seen, contexts_of = np.unique(followers[total > 0], return_counts=True)
+        rows.append((-1 - shard, block, [planes(total[mine].astype(np.uint32)), *(planes(f[own]) for f in figures), constants]))
+    seen, contexts_of = np.unique(keys[total > 0] & np.uint64((1 << 40) - 1), return_counts=True)
     cuts = np.searchsorted(spread.home(seen << SHORT), np.arange(spread.shards + 1))
     rows += [(s, -1 - shard, [pack(seen[a:b]), planes(contexts_of[a:b].astype(np.uint32))]) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
     return _table(rows)
 
 
 def _merge_words(sent: pa.Table) -> pa.Table:
-    """Answers of one shard of words to all blocks: counts, numbers of contexts, and the shard's part of the constants."""
+    """Answers of one shard of words to all blocks: counts, numbers of contexts, and the shard's part of the constants.
+
+    Answers of the shards of pairs pass as they are.
+    """
     blocks, shard = sent.column("block").to_pylist(), sent.column("shard")[0].as_py()
+    if shard < 0:
+        return sent
     parts = [(unpack(d[0]), from_planes(d[1], np.uint32)) for d in sent.column("data").to_pylist()]
 
     def added(some: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +179,7 @@ def _merge_words(sent: pa.Table) -> pa.Table:
     for block, (mine, _) in zip(blocks, parts, strict=True):
         if block >= 0:
             own = np.searchsorted(words, mine)
-            rows.append((-1 - shard, block, [planes(counts[own]), planes(seen[own]), constants]))
+            rows.append((shard, block, [planes(counts[own]), planes(seen[own]), constants]))
     return _table(rows)
 
 
@@ -193,23 +193,22 @@ def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
 def _score(block: pa.Table, answers: pa.Table, spread: Spread) -> pa.Table:
     tokens = Tokens(block)
     by_shard = dict(zip(answers.column("shard").to_pylist(), answers.column("data").to_pylist(), strict=True))
-    _, _, word_at, _ = tokens.words(spread)
     first, _, _, pair_at, cuts = tokens.pairs(spread)
 
-    words = [by_shard[-1 - s] for s in range(spread.shards)]
-    counts, contexts = (np.concatenate([from_planes(w[i], np.int64) for w in words])[word_at] for i in (0, 1))
+    words = [by_shard[s] for s in range(spread.shards)]
+    counts, contexts = (np.concatenate([from_planes(w[i], np.int64) for w in words])[tokens.place] for i in (0, 1))
     total, known, pairs, wide, *single = np.sum([from_planes(w[2], np.int64) for w in words], axis=0)
     off = discounts(*single)
     spare = off[1] * single[0] + off[2] * single[1] + off[3] * wide
     lower = (contexts - off[np.minimum(contexts, 3)] + spare / (known + 1)) / max(1, pairs)
 
-    shards = [by_shard[s] for s in range(spread.shards)]
+    shards = [by_shard[-1 - s] for s in range(spread.shards)]
     together = np.concatenate([from_planes(p[0], np.uint32) for p in shards]).astype(np.int64)
     off = discounts(*np.sum([from_planes(p[5], np.int64) for p in shards], axis=0))
     heads = np.concatenate([first[a:b][_turns(first[a:b])] for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
     context, head_at = np.unique(heads, return_inverse=True)
     after, ones, twos, more = (np.bincount(head_at, np.concatenate([from_planes(p[i], np.int64) for p in shards]), len(context)) for i in (1, 2, 3, 4))
-    at = np.searchsorted(context, tokens.before)
+    at = np.searchsorted(context, tokens.distinct)[tokens.before]
     seen, times = after[at], together[pair_at]
     left = (off[1] * ones + off[2] * twos + off[3] * more)[at]
     upper = (times - off[np.minimum(times, 3)] + left * lower) / np.maximum(1, seen)
@@ -227,7 +226,8 @@ def _frequent(parts: DataFrame, shards: int) -> Spread:
         return spread
 
     def count(block: pa.Table) -> pa.Table:
-        words, times = np.unique(Tokens(block).before, return_counts=True)
+        tokens = Tokens(block)
+        words, times = tokens.distinct, np.bincount(tokens.before, minlength=len(tokens.distinct))
         parts = np.ceil(2 * shards * times / times.sum()).astype(np.int64)
         return pa.table({"word": words[parts > 1].view(np.int64), "parts": np.minimum(parts[parts > 1], shards)})
 
@@ -246,9 +246,10 @@ def score_texts(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_BYTES)
     parts, count, _ = blocks_of(docs, block_bytes, trains=F.coalesce(trains, F.lit(False)))
     spread = _frequent(parts, count)
     blocks = parts.groupBy("block")
-    pairs = blocks.applyInArrow(lambda block: _send_pairs(block, spread), _MESSAGE_SQL).groupBy("shard").applyInArrow(lambda sent: _merge_pairs(sent, spread), _MESSAGE_SQL)
-    words = blocks.applyInArrow(lambda block: _send_words(block, spread), _MESSAGE_SQL).union(pairs.where("block < 0")).groupBy("shard").applyInArrow(_merge_words, _MESSAGE_SQL)
-    answers = pairs.where("block >= 0").union(words).groupBy("block")
+    pairs = blocks.applyInArrow(lambda block: _send_pairs(block, spread), _MESSAGE_SQL).groupBy("shard")
+    pairs = pairs.applyInArrow(lambda sent: _merge_pairs(sent, spread), _MESSAGE_SQL)
+    words = blocks.applyInArrow(lambda block: _send_words(block, spread), _MESSAGE_SQL)
+    answers = words.union(pairs).groupBy("shard").applyInArrow(_merge_words, _MESSAGE_SQL).groupBy("block")
     kind = parts.schema["row"].dataType.simpleString()
     scored = blocks.cogroup(answers).applyInArrow(lambda block, sent: _score(block, sent, spread), f"row {kind}, text string, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return unpacked(scored, "text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
