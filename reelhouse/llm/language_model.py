@@ -157,13 +157,8 @@ def _merge_pairs(sent: pa.Table, spread: Spread) -> pa.Table:
 
 
 def _merge_words(sent: pa.Table) -> pa.Table:
-    """Answers of one shard of words to all blocks: counts, numbers of contexts, and the shard's part of the constants.
-
-    Answers of the shards of pairs pass as they are.
-    """
+    """Answers of one shard of words to all blocks: counts, numbers of contexts, and the shard's part of the constants."""
     blocks, shard = sent.column("block").to_pylist(), sent.column("shard")[0].as_py()
-    if shard < 0:
-        return sent
     parts = [(unpack(d[0]), from_planes(d[1], np.uint32)) for d in sent.column("data").to_pylist()]
 
     def added(some: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -249,7 +244,8 @@ def score_texts(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_BYTES)
     pairs = blocks.applyInArrow(lambda block: _send_pairs(block, spread), _MESSAGE_SQL).groupBy("shard")
     pairs = pairs.applyInArrow(lambda sent: _merge_pairs(sent, spread), _MESSAGE_SQL)
     words = blocks.applyInArrow(lambda block: _send_words(block, spread), _MESSAGE_SQL)
-    answers = words.union(pairs).groupBy("shard").applyInArrow(_merge_words, _MESSAGE_SQL).groupBy("block")
+    words = words.union(pairs.where("shard >= 0")).groupBy("shard").applyInArrow(_merge_words, _MESSAGE_SQL)
+    answers = words.union(pairs.where("shard < 0")).groupBy("block")
     kind = parts.schema["row"].dataType.simpleString()
     scored = blocks.cogroup(answers).applyInArrow(lambda block, sent: _score(block, sent, spread), f"row {kind}, text string, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return unpacked(scored, "text", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -81,7 +81,13 @@ class Words:
         self.doc = np.repeat(np.arange(len(texts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES.take(self.buffer, mode="clip"), self.starts, self.ends)
+        """A hash of each word; the buffer is taken in stretches, since each of its bytes needs many for a while."""
+        found = np.empty(len(self.starts), np.uint64)
+        cuts = np.unique(np.append(np.searchsorted(self.starts, np.arange(0, len(self.buffer), PIECE_BYTES)), len(found)))
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            low, high = self.starts[a], self.ends[b - 1]
+            found[a:b] = span_hashes(_BYTE_VALUES.take(self.buffer[low:high], mode="clip"), self.starts[a:b] - low, self.ends[a:b] - low)
+        return found
 
     def windows(self, n: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every n consecutive words of one text."""
