@@ -1,8 +1,8 @@
 """Main text of web pages by inference over the page's tree.
 
-Each block element is wanted or not.  What an element looks like (tag, names, role, words of its own, links) speaks for one
-or the other, and so does its parent's state.  Messages passed up the tree and down again (sum-product) give each element the exact
-chance that it is wanted, given the whole page.  All factors are counted on labelled pages.
+Each block element is part of the page's frame, of its main text, or of something else, such as a menu.  What an element
+looks like (tag, names, role, words of its own, links) speaks for one or the other, and so does its parent's state.  Messages passed up the tree and down again (sum-product) give each element the exact
+chance of each state, given the whole page.  All factors are counted on labelled pages.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from math import exp, log
+from math import prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,12 +33,15 @@ IMPLIED_ENDS = [
 ]
 
 
+FRAME, MAIN, OTHER = STATES = (0, 1, 2)
+
+
 @dataclass
 class Element:
     tag: str
     parent: int
     signs: set[str]
-    main: bool = False
+    state: int = OTHER
     words: int = 0
     linked: int = 0
 
@@ -75,8 +78,8 @@ class Page(HTMLParser):
             names = re.findall(r"[a-z]+", " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
             signs = {f"tag {tag}", *(f"name {n}" for n in names)} | ({"hidden"} if "hidden" in given else set())
             above = self.open[-1][1]
-            main = "data-main" in given or self.elements[above].main and "data-other" not in given
-            self.elements.append(Element(tag, above, signs, main))
+            within = MAIN if self.elements[above].state == MAIN and "data-other" not in given else OTHER
+            self.elements.append(Element(tag, above, signs, MAIN if "data-main" in given else within))
             at, self.fresh = len(self.elements) - 1, True
         self.open.append((tag, at))
         self.unseen += tag in UNSEEN
@@ -117,65 +120,71 @@ class Page(HTMLParser):
             return set()
         e = self.elements[i]
         size = "none" if not e.words else "few" if e.words < 6 else "some" if e.words < 25 else "many"
-        return e.signs | {f"words {size}", f"under {self.elements[e.parent].tag}"} | ({"linked"} if 2 * e.linked > e.words else set())
+        return e.signs | {f"words {size}"} | ({"linked"} if 2 * e.linked > e.words else set())
 
 
 @dataclass
 class PageModel:
-    """Log odds of signs, and the chances that an element is wanted below an unwanted and a wanted parent."""
+    """How likely elements of each state show a sign, and how likely they have children of each state."""
 
-    signs: dict[str, float] = field(default_factory=dict)
-    below: tuple[float, float] = (0.5, 0.5)
+    signs: dict[str, list[float]] = field(default_factory=dict)
+    below: list[list[float]] = field(default_factory=lambda: [[1 / 3] * 3] * 3)
 
-    def marginals(self, page: Page) -> list[float]:
-        """Chance of each element to be wanted."""
-        n = len(page.elements)
+    def evidence(self, page: Page, i: int) -> list[float]:
+        known = [self.signs[s] for s in page.signs(i) if s in self.signs]
+        return _normal([prod(sign[state] for sign in known) for state in STATES])
+
+    def marginals(self, page: Page) -> list[list[float]]:
+        """Chance of each element to be in each state."""
         parents = [e.parent for e in page.elements]
-        odds = [exp(max(-30.0, min(30.0, sum(self.signs.get(s, 0.0) for s in page.signs(i))))) for i in range(n)]
         # Upward: `belief` is the evidence of an element and all below it, `up` the message on to its parent.
-        belief = [[1 / (1 + o), o / (1 + o)] for o in odds]
-        up = [(1.0, 1.0)] * n
-        rows = [(1 - self.below[0], self.below[0]), (1 - self.below[1], self.below[1])]
-        for i in range(n - 1, 0, -1):
-            no, yes = belief[i]
-            a, b = (row[0] * no + row[1] * yes for row in rows)
-            up[i] = (a / (a + b), b / (a + b))
-            above = belief[parents[i]]
-            no, yes = above[0] * up[i][0], above[1] * up[i][1]
-            above[0], above[1] = no / (no + yes), yes / (no + yes)
+        belief = [self.evidence(page, i) for i in range(len(parents))]
+        up = [[1.0] * 3 for _ in parents]
+        for i in range(len(parents) - 1, 0, -1):
+            up[i] = _normal([sum(chance * b for chance, b in zip(row, belief[i], strict=True)) for row in self.below])
+            belief[parents[i]] = _normal([a * b for a, b in zip(belief[parents[i]], up[i], strict=True)])
         # Downward: a parent tells what it knows without this child.
-        result = [belief[0]]
-        for i in range(1, n):
-            above = result[parents[i]]
-            no, yes = above[0] / max(up[i][0], 1e-300), above[1] / max(up[i][1], 1e-300)
-            down = [rows[0][s] * no + rows[1][s] * yes for s in (0, 1)]
-            both = [belief[i][s] * down[s] for s in (0, 1)]
-            total = both[0] + both[1]
-            result.append([both[0] / total, both[1] / total])
-        return [yes / (no + yes) for no, yes in result]
+        result = belief[:1]
+        for i in range(1, len(parents)):
+            rest = [a / b for a, b in zip(result[parents[i]], up[i], strict=True)]
+            result.append(_normal([belief[i][s] * sum(rest[above] * self.below[above][s] for above in STATES) for s in STATES]))
+        return result
 
     def text(self, html: str) -> str:
-        """Blocks of wanted elements in page order, white space inside a block as one space, two line ends between blocks."""
+        """Blocks of the main text in page order, white space inside a block as one space, two line ends between blocks.
+
+        A page without any element is all main text.
+        """
         page = Page(html)
-        wanted = self.marginals(page)
-        blocks = (" ".join("".join(parts).split()) for at, parts in page.blocks if wanted[at] >= 0.5)
+        wanted = self.marginals(page) if len(page.elements) > 1 else [[0.0, 1.0, 0.0]]
+        blocks = (" ".join("".join(parts).split()) for at, parts in page.blocks if wanted[at][MAIN] >= 0.5)
         return "\n\n".join(b for b in blocks if b)
 
 
+def _normal(values: list[float]) -> list[float]:
+    """Values that add up to 1, none of them zero."""
+    total = sum(values) or 1.0
+    return [max(v / total, 1e-12) for v in values]
+
+
 def train(labelled: list[str] = PAGES) -> PageModel:
-    """Count signs and parent-child pairs on labelled pages (their form is told in `page_examples`)."""
-    seen, pairs = (Counter(), Counter()), Counter()
-    totals = [0, 0]
+    """Count signs and parent-child pairs on labelled pages (their form is told in `page_examples`).
+
+    Elements around the main text are the page's frame.
+    """
+    seen, pairs, totals = [Counter() for _ in STATES], Counter(), [0] * 3
     for html in labelled:
         page = Page(re.sub(r"\{(\d+)\}", lambda m: " ".join(["word"] * int(m[1])), html))
+        for e in reversed(page.elements[1:]):
+            if e.state in (MAIN, FRAME) and page.elements[e.parent].state == OTHER:
+                page.elements[e.parent].state = FRAME
         for i, e in enumerate(page.elements):
-            totals[e.main] += 1
-            seen[e.main].update(page.signs(i))
-            if e.parent >= 0:
-                pairs[page.elements[e.parent].main, e.main] += 1
-    signs = {s: log((seen[1][s] + 0.5) / (totals[1] + 1)) - log((seen[0][s] + 0.5) / (totals[0] + 1)) for s in {*seen[0], *seen[1]}}
-    below = tuple((pairs[p, True] + 0.5) / (pairs[p, True] + pairs[p, False] + 1) for p in (False, True))
-    return PageModel(signs, below)
+            totals[e.state] += 1
+            seen[e.state].update(page.signs(i))
+            if i:
+                pairs[page.elements[e.parent].state, e.state] += 1
+    signs = {s: [(seen[state][s] + 0.1) / (totals[state] + 0.2) for state in STATES] for s in set().union(*seen)}
+    return PageModel(signs, [_normal([pairs[above, state] + 0.1 for state in STATES]) for above in STATES])
 
 
 def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:

@@ -37,4 +37,8 @@ PAGES = [
     """<body><header><h1>{1}</h1></header><div id="main" data-main><p>{60}</p><p>{22}</p></div><footer>{2}</footer></body>""",
     """<body><header><h1><a>{2}</a></h1><h2>{5}</h2></header><article data-main><h1>{6}</h1><p>{30}</p></article><footer>{4}</footer></body>""",
     """<body><header id="top"><h1>{3}</h1><p>{4}</p></header><main data-main><p>{30}</p><h2>{3}</h2><p>{41}</p></main></body>""",
+    """<body><div id="menu" class="menu"><a>{1}</a></div><div id="content" data-main><h2>{4}</h2><p>{64}</p></div><div class="sidebar">{70}</div><div class="ad">{40}</div><div class="footer">{50}</div></body>""",
+    """<body><div class="content" data-main><p>{64}</p><p>{31}</p></div><div id="sidebar" class="sidebar"><p>{45}</p></div><div class="comments"><div class="comment">{80}</div><div class="comment">{33}</div></div></body>""",
+    """<body><aside class="sidebar">{60}</aside><main data-main><p>{64}</p></main><div class="cookie notice banner">{55}</div><div class="ad advert advertisement">{30}</div><footer>{60}</footer></body>""",
+    """<body><article data-main><p>{50}</p><p>{70}</p><div class="sidebar" data-other>{40}</div><div class="ad" data-other>{28}</div></article><section class="comments" id="comments"><p>{90}</p><p>{40}</p></section></body>""",
 ]
