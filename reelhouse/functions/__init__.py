@@ -3,6 +3,7 @@
 from reelhouse.functions.parsing import (
     classify_channel,
     date_key,
+    page_number,
     parse_iso_date,
     parse_utc_timestamp,
     path_feed,
@@ -16,6 +17,7 @@ from reelhouse.functions.parsing import (
 __all__ = [
     "classify_channel",
     "date_key",
+    "page_number",
     "parse_iso_date",
     "parse_utc_timestamp",
     "path_feed",

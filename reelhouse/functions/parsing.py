@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 instant with a mandatory zone: "Z" or a "+hh:mm"/"-hh:mm" offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 instant with a mandatory zone: "Z" or an offset such as "+05:30", "+0530" or "+05".
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
 # A plain calendar date, yyyy-MM-dd.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -68,6 +68,11 @@ def path_feed(path: Column | str) -> Column:
     return F.regexp_extract(_as_col(path), r"(?:^|/)([^/]+)/ingest_date=", 1)
 
 
+def page_number(page: Column) -> Column:
+    """A page number as written in file names: four digits at least, never cut."""
+    return F.when(page.isNotNull(), F.format_string("%04d", page))
+
+
 def path_page(path: Column | str) -> Column:
     """Page number NNNN of ``page_NNNN.json``."""
     digits = F.regexp_extract(_as_col(path), r"page_(\d+)\.json", 1)

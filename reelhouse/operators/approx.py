@@ -1,7 +1,7 @@
 """Approximate audience figures for traffic too large to count exactly.
 
-Distinct visitors use HyperLogLog++ sketches (``approx_count_distinct``),
-which merge across partitions in fixed memory; quantiles use Spark's
+Distinct visitors use HyperLogLog sketches of hashed keys, which stay small
+for small groups and merge across partitions in bounded memory; quantiles use Spark's
 Greenwald-Khanna summaries (``percentile_approx``), whose rank error is at
 most 1/accuracy of the group size.  Both are partial aggregates, so a hot
 media is summarised on every partition before anything is shuffled.
@@ -9,35 +9,44 @@ media is summarised on every partition before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5%
-# error bound is five standard deviations away.
-SKETCH_RSD = 0.01
+# Log2 of the sketch's registers.  Groups of up to some hundred visitors are
+# counted exactly; beyond that the relative standard error is about 1.6%.
+SKETCH_BITS = 12
 # Quantile summary accuracy: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_audience(tracked: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def distinct_visitors(bits: int) -> Column:
+    """Estimated number of distinct visitor keys, NULL not counted.
+
+    Keys are hashed first: the sketch itself would pass over ``''``.
+    """
+    key = F.when(F.col("visitor_key").isNotNull(), F.xxhash64("visitor_key"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(key, bits)).cast("double")
+
+
+def approx_daily_audience(tracked: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per media and UTC day: estimated distinct visitors and the exact session count."""
     return (
         tracked.where(F.col("received_at").isNotNull())
         .groupBy("media_id", F.to_date("received_at").alias("date"))
         .agg(
-            F.approx_count_distinct("visitor_key", rsd).cast("double").alias("unique_visitors_approx"),
+            distinct_visitors(bits).alias("unique_visitors_approx"),
             F.count(F.lit(1)).alias("event_count"),
         )
     )
 
 
-def approx_monthly_visitors(tracked: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_monthly_visitors(tracked: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per media and UTC calendar month: estimated distinct visitors and exact sessions."""
     return (
         tracked.where(F.col("received_at").isNotNull())
         .groupBy("media_id", F.year("received_at").alias("year"), F.month("received_at").alias("month"))
         .agg(
-            F.approx_count_distinct("visitor_key", rsd).cast("double").alias("visitors_approx"),
+            distinct_visitors(bits).alias("visitors_approx"),
             F.count(F.lit(1)).alias("events"),
         )
         .select("media_id", F.col("year").cast("int"), F.col("month").cast("int"), "visitors_approx", "events")

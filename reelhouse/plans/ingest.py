@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from reelhouse.functions import page_number
 from reelhouse.operators import incremental
 from reelhouse.plans.refresh import advance_and_store_marks
 from reelhouse.session import checkpoint_root, ensure_utc
@@ -66,7 +67,7 @@ def _payload_schema(feed: str) -> StructType:
 def _page_path(feed: str, run_date, media, page) -> F.Column:
     media_part = F.lit("") if feed == "visitors" else F.concat(F.lit("media_id="), media, F.lit("/"))
     return F.concat(
-        F.lit(f"{feed}/ingest_date={run_date}/"), media_part, F.lit("page_"), F.lpad(page.cast("string"), 4, "0"), F.lit(".json")
+        F.lit(f"{feed}/ingest_date={run_date}/"), media_part, F.lit("page_"), page_number(page), F.lit(".json")
     )
 
 

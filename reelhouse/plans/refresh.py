@@ -55,7 +55,7 @@ def daily_refresh(
         store.write_audit("landing", run_date, "succeeded", {})
     except Exception as exc:
         status["landing"] = "failed"
-        store.write_audit("landing", run_date, "failed", {"error": str(exc)[:2000]})
+        store.write_audit("landing", run_date, "failed", {"error": str(exc)})
     if status["landing"] == "succeeded":
         landed = bronze.scan_landed(spark, bronze_root)
         advance_and_store_marks(spark, store, marks, incremental.tracked_media(pulls.media), landed, run_date)
@@ -67,7 +67,7 @@ def daily_refresh(
             status["silver"] = "succeeded"
         except Exception as exc:
             status["silver"] = "failed"
-            store.write_audit("silver", run_date, "failed", {"error": str(exc)[:2000]})
+            store.write_audit("silver", run_date, "failed", {"error": str(exc)})
     if status["silver"] == "succeeded":
         try:
             silver = silver_plan.read_silver(store)
@@ -75,7 +75,7 @@ def daily_refresh(
             status["gold"] = "succeeded"
         except Exception as exc:
             status["gold"] = "failed"
-            store.write_audit("gold", run_date, "failed", {"error": str(exc)[:2000]})
+            store.write_audit("gold", run_date, "failed", {"error": str(exc)})
     return spark.createDataFrame(
         [(s, run_date, status[s]) for s in STAGES], "stage string, run_date date, status string"
     )

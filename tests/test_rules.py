@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from reelhouse.functions import classify_channel, parse_iso_date, parse_utc_timestamp, url_host
-from reelhouse.operators import incremental, reports
+from reelhouse.functions import classify_channel, page_number, parse_iso_date, parse_utc_timestamp, url_host
+from reelhouse.operators import approx, incremental, reports
 from reelhouse.operators.calendar import date_dimension
 
 
@@ -18,6 +18,8 @@ def _one(spark, expr, value, ddl="v string"):
 def test_timestamps_read_as_utc_instants(spark):
     assert _one(spark, parse_utc_timestamp, "2026-09-25T23:30:00-05:00") == dt.datetime(2026, 9, 26, 4, 30)
     assert _one(spark, parse_utc_timestamp, "2026-09-25T12:24:05.000Z") == dt.datetime(2026, 9, 25, 12, 24, 5)
+    assert _one(spark, parse_utc_timestamp, "2026-09-25T12:24:05.1234567Z") == dt.datetime(2026, 9, 25, 12, 24, 5, 123456)
+    assert _one(spark, parse_utc_timestamp, "2026-09-25T12:24:05+0200") == dt.datetime(2026, 9, 25, 10, 24, 5)
     for bad in ("not available", "", "1790000000", "2026-09-25T12:24:05", "2026-02-30T00:00:00Z", None):
         assert _one(spark, parse_utc_timestamp, bad) is None
 
@@ -124,3 +126,14 @@ def test_scale_settings_keep_cluster_values(spark):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_long_page_numbers_are_kept_whole(spark):
+    assert [_one(spark, page_number, n, "v int") for n in (7, 10000, None)] == ["0007", "10000", None]
+
+
+def test_estimated_visitors_of_small_groups_are_exact(spark):
+    at = dt.datetime(2026, 9, 1, 8)
+    visits = [("m", f"v{i % 300}", at) for i in range(900)] + [("m", "", at), ("m", None, at), ("n", None, at), ("n", "v1", None)]
+    found = approx.approx_daily_audience(spark.createDataFrame(visits, "media_id string, visitor_key string, received_at timestamp")).collect()
+    assert {(r.media_id, round(r.unique_visitors_approx), r.event_count) for r in found} == {("m", 301, 902), ("n", 0, 1)}
