@@ -12,6 +12,8 @@ or partial input still has every column.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,8 +157,12 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def on_ingest_date(pulls: DataFrame, ingest_date) -> DataFrame:
-    """Rows of a pull table landed on one ingest date (a date or ``yyyy-MM-dd``)."""
-    return pulls.where(path_ingest_date("file_path") == F.lit(ingest_date).cast("date"))
+    """Rows of a pull table landed on one ingest date (a date or ``yyyy-MM-dd``).
+
+    Paths begin with the feed and the date, so the filter reaches the Parquet scan.
+    """
+    prefixes = [F.col("file_path").startswith(f"{feed}/ingest_date={ingest_date}/") for feed, _ in PULL_TABLES.values()]
+    return pulls.where(reduce(or_, prefixes))
 
 
 def up_to_ingest_date(pulls: DataFrame, ingest_date) -> DataFrame:

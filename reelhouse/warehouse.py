@@ -150,12 +150,12 @@ class StoredWarehouse:
         self.store = TableStore(spark, store_root)
 
     def _read(self, table: str) -> DataFrame:
-        from reelhouse.operators.merge import BUCKET
+        from reelhouse.plans.silver import DAY
 
         frame = self.store.read(table)
         if frame is None:
             raise KeyError(f"table {table!r} has not been published")
-        return frame.drop(BUCKET) if BUCKET in frame.columns else frame
+        return frame.drop(DAY)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in self.SILVER:
