@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import path_ingest_date
-from reelhouse.operators import approx, audience, incremental, model, quality, reports
+from reelhouse.operators import approx, audience, forecast, incremental, model, people, quality, reach, reports
 from reelhouse.operators.calendar import date_dimension as _date_dimension
 from reelhouse.operators.clean import build_silver
 from reelhouse.operators.clean import media_channel as _media_channel
-from reelhouse.operators.clean import rejected_rows as _rejected_rows
 from reelhouse.operators.coviewing import media_co_viewing as _co_viewing
 from reelhouse.plans import gold as gold_plan
 from reelhouse.plans import incremental_gold
 from reelhouse.plans import refresh
 from reelhouse.plans import silver as silver_plan
+from reelhouse.plans.ingest import ENDPOINTS, stored_plan
 from reelhouse.session import new_workspace
 from reelhouse.sources import bronze
 from reelhouse.sources.bronze import landed_page_inventory as _landed_page_inventory
@@ -73,9 +73,10 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows dropped by cleaning, with reason and offending value."""
-    p = Warehouse(spark, root).pulls
-    return _rejected_rows(p.events, p.visitors, p.daily)
+    """Raw rows dropped by cleaning, with reason and offending value, stored as a table of their own."""
+    store = _store(spark, "quarantine")
+    store.publish([silver_plan.quarantine(store, Warehouse(spark, root).pulls)])
+    return store.read("rejected_rows").drop(silver_plan.DAY)
 
 
 def landed_page_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -208,13 +209,13 @@ def watch_depth_histogram(spark: SparkSession, root: str, width: int = 10) -> Da
 def latest_retention_curve(spark: SparkSession, root: str) -> DataFrame:
     """Curve points at the latest snapshot date, positions as percent of the video."""
     g = Warehouse(spark, root)
-    return reports.latest_retention_curve(g.fact_engagement_curve, g.dim_media)
+    return reports.latest_retention_curve(g.latest_engagement_curve, g.dim_media)
 
 
 def overall_engagement_by_media(spark: SparkSession, root: str) -> DataFrame:
     """Overall engagement per media at the latest snapshot date."""
     g = Warehouse(spark, root)
-    return reports.overall_engagement_by_media(g.fact_engagement_curve, g.dim_media)
+    return reports.overall_engagement_by_media(g.latest_engagement_curve, g.dim_media)
 
 
 def daily_vs_cumulative(spark: SparkSession, root: str) -> DataFrame:
@@ -377,14 +378,16 @@ def pull_request_plan(
     run_date=incremental.DEFAULT_RUN_DATE,
     backfill: bool = False,
     lookback_days: int = incremental.LOOKBACK_DAYS,
+    tables: str | None = None,
 ) -> DataFrame:
-    """The requests a run must send, per feed and tracked media."""
+    """The requests a run must send, per feed and tracked media; a rerun over the same ``tables`` folder gets the plan stored there."""
     w = Warehouse(spark, root)
     media = incremental.tracked_media(w.pulls.media)
     state = incremental.watermark_state(w.control("feed_marks"), media)
     floors = incremental.events_retention_floor(w.dim_media, run_date)
     windows = incremental.lookback_window_start(state, floors, lookback_days)
-    return incremental.pull_request_plan(windows, media, run_date, backfill)
+    plan = incremental.pull_request_plan(windows, media, run_date, backfill)
+    return stored_plan(spark, TableStore(spark, tables or new_workspace(spark, "plans")), run_date, plan)
 
 
 def visitor_refresh_keys(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -479,4 +482,32 @@ def incremental_gold_refresh(spark: SparkSession, root: str, run_date=None) -> D
 def retention_half_point(spark: SparkSession, root: str) -> DataFrame:
     """Per media at the latest snapshot: where the audience first falls below half its opening level."""
     g = Warehouse(spark, root)
-    return reports.retention_half_point(g.fact_engagement_curve, g.dim_media)
+    return reports.retention_half_point(g.latest_engagement_curve, g.dim_media)
+
+
+def rolling_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per day and over the trailing 7 and 28 days, per media and for all media."""
+    return reach.rolling_reach(Warehouse(spark, root).tracked)
+
+
+def visitor_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many visitors first seen in a month watch again in each later month."""
+    return reach.visitor_retention_cohorts(Warehouse(spark, root).tracked)
+
+
+def resolve_people(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor keys grouped into people by shared email addresses."""
+    w = Warehouse(spark, root)
+    return people.resolve_people(w.events, w.visitors)
+
+
+def forecast_daily_plays(spark: SparkSession, root: str, horizon: int = forecast.HORIZON) -> DataFrame:
+    """Daily plays of each media for the coming two weeks, with a backtest."""
+    return forecast.forecast_daily_plays(Warehouse(spark, root).stats_daily, horizon)
+
+
+def reconcile_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Records received by the call log against records landed, per feed, run and media."""
+    w = Warehouse(spark, root)
+    landed = {feed: pulls for feed, pulls in w.pulls.by_feed().items() if feed != "visitors"}
+    return quality.reconcile_landing(w.control("fetch_calls"), landed, ENDPOINTS)

@@ -43,34 +43,3 @@ def merge_latest(
     """
     rows = incoming if current is None else current.unionByName(incoming, allowMissingColumns=True)
     return latest_per_key(rows, keys, order)
-
-
-# Large keyed tables are stored partitioned by a hash bucket of their key, so
-# an upsert rewrites only the buckets its incoming keys fall in.
-BUCKETS = 64
-BUCKET = "key_bucket"
-
-
-def bucket_of(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
-    """Hash bucket (0 .. buckets-1) of a key; NULL keys hash like any other value."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def merge_touched_buckets(
-    stored: DataFrame | None,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column] = (),
-    buckets: int = BUCKETS,
-) -> DataFrame:
-    """Winners of the buckets ``incoming`` touches, merged with the stored rows of those buckets.
-
-    ``incoming`` must not yet carry the bucket column; the result does.  The
-    set of touched buckets is at most ``buckets`` rows, so it is broadcast to
-    prune the stored side.
-    """
-    rows = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
-    if stored is not None:
-        touched = rows.select(BUCKET).distinct()
-        stored = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-    return merge_latest(stored, rows, (BUCKET, *keys), order)

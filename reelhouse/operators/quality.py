@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions import path_ingest_date
+from reelhouse.functions import path_ingest_date, path_media_id
 from reelhouse.operators.clean import typed_stats_daily
 from reelhouse.operators.merge import row_order
 
@@ -209,3 +209,20 @@ def visitor_profile_coverage(visitor_dim: DataFrame, visitors: DataFrame) -> Dat
         F.count_if(F.col("p").isNotNull() & F.col("t").isNull()).alias("profiles_untracked"),
     )
     return agg
+
+
+def reconcile_landing(calls: DataFrame, landed: dict[str, DataFrame], endpoints: dict[str, str]) -> DataFrame:
+    """Records that each run received by its call log against the records landed, per feed, run date and media.
+
+    `landed` holds the pull rows of each feed to compare, `endpoints` the endpoint of each.  Both sides are added up in one
+    aggregate, so a group that only one side has appears with zeros for the other.
+    """
+    feed = F.coalesce(*[F.when(F.col("endpoint") == endpoints[name], name) for name in landed]).alias("feed")
+    failed, zero = F.when(F.col("status") == 200, 0).otherwise(1), F.lit(0)
+    rows = calls.select(feed, "run_date", "media_id", F.lit(1).alias("calls"), failed.alias("failed_calls"), F.col("records").alias("logged_records"), zero.alias("landed_records"))
+    rows = rows.where("feed is not null")
+    for name, pulls in landed.items():
+        rows = rows.union(pulls.select(F.lit(name), path_ingest_date("file_path"), path_media_id("file_path"), zero, zero, zero, F.lit(1)))
+    figures = ("calls", "failed_calls", "logged_records", "landed_records")
+    sums = rows.groupBy("feed", "run_date", "media_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in figures])
+    return sums.withColumn("difference", F.col("landed_records") - F.col("logged_records"))

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.operators import clean
+from reelhouse.plans.silver import DAY
 from reelhouse.session import ensure_utc, new_workspace
 from reelhouse.sources.pulls import PULL_TABLES
+from reelhouse.sources.store import TableStore
 from reelhouse.streaming import upserts
 
 
@@ -26,41 +29,40 @@ def pull_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def drain_upsert(spark: SparkSession, source: str, table: str, spec: upserts.UpsertSpec, workspace: str | None = None) -> DataFrame:
-    """Upsert the whole stream at ``source`` into a table below ``workspace``; returns that table."""
+def drain_upsert(spark: SparkSession, source: str, pulls: str, table: str, workspace: str | None = None) -> DataFrame:
+    """Upsert the whole stream of a pull table at ``source`` into a silver table below ``workspace``; returns that table."""
     ensure_utc(spark)
-    base = workspace or new_workspace(spark, f"stream-{table}")
-    query = upserts.start_upsert(pull_stream(spark, source, table), spec, f"{base}/table", f"{base}/checkpoint")
-    query.awaitTermination()
-    return upserts.stored_table(spark, f"{base}/table", spec, PULL_TABLES[table][1])
+    store = TableStore(spark, workspace or new_workspace(spark, f"stream-{table}"))
+    upserts.start_upsert(pull_stream(spark, source, pulls), store, table, f"{store.root}/checkpoint").awaitTermination()
+    found = store.read(table)
+    return upserts.CLEANERS[table](spark.createDataFrame([], PULL_TABLES[pulls][1])) if found is None else found.drop(DAY)
 
 
 def drain_audience(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
     """Upsert the event stream and keep the per-media, per-day audience current; returns the audience."""
     ensure_utc(spark)
-    base = workspace or new_workspace(spark, "stream-audience")
-    raw_schema = PULL_TABLES["event_pulls"][1]
-    hook = upserts.audience_updater(f"{base}/events", f"{base}/audience", raw_schema)
-    query = upserts.start_upsert(
-        pull_stream(spark, source, "event_pulls"), upserts.EVENTS, f"{base}/events", f"{base}/checkpoint", hook
-    )
-    query.awaitTermination()
-    return upserts.read_audience(spark, f"{base}/audience")
+    store = TableStore(spark, workspace or new_workspace(spark, "stream-audience"))
+    stream = pull_stream(spark, source, "event_pulls")
+    upserts.start_upsert(stream, store, "events", f"{store.root}/checkpoint", with_audience=True).awaitTermination()
+    found = store.read(upserts.AUDIENCE)
+    if found is None:
+        return upserts.audience_slices(clean.clean_events(spark.createDataFrame([], PULL_TABLES["event_pulls"][1])))
+    return found.drop(DAY)
 
 
 def events_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """Delivered sessions upserted continuously into the events table, latest delivery winning."""
-    return drain_upsert(spark, f"{root.rstrip('/')}/event_pulls.parquet", "event_pulls", upserts.EVENTS)
+    return drain_upsert(spark, f"{root.rstrip('/')}/event_pulls.parquet", "event_pulls", "events")
 
 
 def daily_stats_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Daily statistics upserted continuously, restated days replacing earlier values."""
-    return drain_upsert(spark, f"{root.rstrip('/')}/daily_stat_pulls.parquet", "daily_stat_pulls", upserts.DAILY_STATS)
+    return drain_upsert(spark, f"{root.rstrip('/')}/daily_stat_pulls.parquet", "daily_stat_pulls", "media_stats_daily")
 
 
 def visitors_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Visitor profiles upserted continuously, latest pull and activity winning."""
-    return drain_upsert(spark, f"{root.rstrip('/')}/visitor_pulls.parquet", "visitor_pulls", upserts.VISITORS)
+    return drain_upsert(spark, f"{root.rstrip('/')}/visitor_pulls.parquet", "visitor_pulls", "visitors")
 
 
 def streaming_daily_audience(spark: SparkSession, root: str) -> DataFrame:

@@ -1,206 +1,51 @@
 """Continuous last-write-wins upserts of feed pulls with Structured Streaming.
 
-Each micro-batch is cleaned and merged into a stored table with
-``foreachBatch``.  The stored table is partitioned by a hash bucket of its
-key, so a batch rewrites only the buckets its keys fall in:
-
-1. read the stored rows of the touched buckets (partition pruning),
-2. merge them with the batch under the total last-write-wins order,
-3. cut the lineage with ``checkpoint()`` into the session's checkpoint
-   folder, and
-4. replace just those buckets with dynamic partition overwrite.
-
-The winner depends only on the set of rows seen, never on batch order or
-arrival time, so late rows are never dropped and an older ingest date that
-arrives later cannot override a newer one.  The stream checkpoint records
-finished batches; a batch re-run after a failure merges the same rows
-again, which is a no-op, so no batch is lost or applied twice.
+Each micro-batch is merged into a stored silver table like a daily fold: touched days go to new folders, and one catalog
+file makes them current.  A stop in between leaves the table as it was.  The winner of a key depends only on the set of rows
+seen, so late rows count however late they come, and a batch that runs again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelhouse.operators import clean
-from reelhouse.operators.merge import BUCKET, BUCKETS, bucket_of, merge_touched_buckets
-from reelhouse.session import checkpoint_root
-
-
-@dataclass(frozen=True)
-class UpsertSpec:
-    """How one feed is cleaned and keyed."""
-
-    cleaner: Callable[[DataFrame], DataFrame]
-    keys: tuple[str, ...]
-    order: Callable[[], list[Column]]
-
-
-EVENTS = UpsertSpec(clean.clean_events, clean.EVENT_KEYS, clean.event_order)
-DAILY_STATS = UpsertSpec(clean.clean_stats_daily, clean.DAILY_KEYS, clean.daily_order)
-VISITORS = UpsertSpec(clean.clean_visitors, clean.VISITOR_KEYS, clean.visitor_order)
-
-
-def read_stored(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(table_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def upsert_batch(
-    batch: DataFrame, spec: UpsertSpec, table_path: str, buckets: int = BUCKETS
-) -> DataFrame:
-    """Merge one cleaned micro-batch into the stored table; returns the rewritten rows (checkpointed)."""
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    incoming = spec.cleaner(batch)
-    stored = read_stored(spark, table_path, incoming.withColumn(BUCKET, bucket_of(spec.keys, buckets)).schema)
-    merged = merge_touched_buckets(stored, incoming, spec.keys, spec.order(), buckets).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
-    return merged
+from reelhouse.plans.silver import DAY, merge_into
+from reelhouse.sources.store import TableStore
 
-
-def start_upsert(
-    stream: DataFrame,
-    spec: UpsertSpec,
-    table_path: str,
-    checkpoint: str,
-    on_batch: Callable[[DataFrame, DataFrame, int], None] | None = None,
-    buckets: int = BUCKETS,
-):
-    """Start the continuous upsert of a raw pull stream into ``table_path``.
-
-    ``on_batch(batch, merged, batch_id)`` may maintain derived tables from
-    the rewritten rows.  The query runs with an ``availableNow`` trigger:
-    it drains what is there and stops, which suits a scheduled run; use a
-    processing-time trigger for an always-on job.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert_batch(batch, spec, table_path, buckets)
-        if on_batch is not None:
-            on_batch(batch, merged, batch_id)
-
-    return (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def stored_table(spark: SparkSession, table_path: str, spec: UpsertSpec, raw_schema: StructType) -> DataFrame:
-    """The stored upsert table without its bucket column, in table column order."""
-    schema = spec.cleaner(spark.createDataFrame([], raw_schema)).withColumn(BUCKET, F.lit(0)).schema
-    return spark.read.schema(schema).parquet(table_path).drop(BUCKET)
+CLEANERS = {"events": clean.clean_events, "media_stats_daily": clean.clean_stats_daily, "visitors": clean.clean_visitors}
+AUDIENCE = "stream_audience"
 
 
 def audience_slices(events: DataFrame) -> DataFrame:
     """Distinct visitors and sessions per media and UTC day over stored events."""
-    rows = events.where(
-        F.col("media_id").isNotNull() & F.col("visitor_key").isNotNull() & F.col("received_at").isNotNull()
-    )
+    rows = events.where("media_id is not null and visitor_key is not null and received_at is not null")
     return rows.groupBy("media_id", F.to_date("received_at").alias("date")).agg(
-        F.count_distinct("visitor_key").alias("unique_visitors"),
-        F.count_distinct("event_key").alias("event_count"),
+        F.count_distinct("visitor_key").alias("unique_visitors"), F.count_distinct("event_key").alias("event_count")
     )
 
 
-def audience_updater(events_path: str, audience_path: str, raw_schema: StructType):
-    """A batch hook that refreshes the (media, day) audience slices a batch may have changed.
-
-    A batch changes the days of its own rows and the days its keys held
-    before (kept in a small key-to-day table partitioned like the events).
-    The audience table is partitioned by date, so only touched days are
-    rewritten; a late row updates its old day however old, and a day left
-    without sessions ends with no rows.
-    """
+def changed_days(store: TableStore, entry: dict) -> set[str]:
+    """Days whose folders differ between the current version of a table and a staged one."""
+    current = store.entries().get(entry["table_name"])
+    old, new = json.loads(current["parts"]) if current else {}, json.loads(entry["parts"])
+    return {day for day in old.keys() | new.keys() if old.get(day) != new.get(day)}
 
-    def update(batch: DataFrame, merged: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = stored_table(spark, events_path, EVENTS, raw_schema)
-        touched = clean.clean_events(batch).select(
-            F.to_date("received_at").alias("date")
-        ).where(F.col("date").isNotNull())
-        old_days = read_stored(spark, audience_path, _AUDIENCE_SCHEMA)
-        if old_days is not None:
-            keys = clean.clean_events(batch).select("event_key").distinct()
-            prior = read_stored(spark, f"{audience_path}_keys", _KEY_DAY_SCHEMA)
-            if prior is not None:
-                touched = touched.unionByName(prior.join(keys, "event_key", "left_semi").select("date"))
-        touched = touched.distinct()
-        day_rows = events.join(F.broadcast(touched), F.to_date("received_at") == touched["date"], "left_semi")
-        # One placeholder row per touched day (NULL media, dropped on read)
-        # makes every touched day's partition be replaced, even a day whose
-        # last session moved away.
-        placeholders = touched.select(
-            F.lit(None).cast("string").alias("media_id"),
-            F.lit(None).cast("long").alias("unique_visitors"),
-            F.lit(None).cast("long").alias("event_count"),
-            "date",
-        )
-        fresh = (
-            audience_slices(day_rows)
-            .select("media_id", "unique_visitors", "event_count", "date")
-            .unionByName(placeholders)
-            .checkpoint(eager=True)
-        )
-        (
-            fresh.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(audience_path)
-        )
-        key_days = merged.select("event_key", F.to_date("received_at").alias("date"), BUCKET)
-        (
-            key_days.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(f"{audience_path}_keys")
-        )
 
-    return update
+def upsert_batch(batch: DataFrame, store: TableStore, table: str, with_audience: bool = False) -> None:
+    """Merge one micro-batch into `table`; with the audience, recount the days it changed and publish both together."""
+    entries = [merge_into(store, table, CLEANERS[table](batch))]
+    if with_audience:
+        days = changed_days(store, entries[0])
+        counts = audience_slices(store.frame(entries[0], days)).withColumn(DAY, F.col("date").cast("string"))
+        entries.append(store.stage_partitions(counts, AUDIENCE, DAY, days))
+    store.publish(entries)
 
 
-_AUDIENCE_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "media_id", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "unique_visitors", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "event_count", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "date", "type": "date", "nullable": True, "metadata": {}},
-        ],
-    }
-)
-_KEY_DAY_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "event_key", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "date", "type": "date", "nullable": True, "metadata": {}},
-            {"name": "key_bucket", "type": "integer", "nullable": True, "metadata": {}},
-        ],
-    }
-)
-
-
-def read_audience(spark: SparkSession, audience_path: str) -> DataFrame:
-    return (
-        spark.read.schema(_AUDIENCE_SCHEMA)
-        .parquet(audience_path)
-        .where(F.col("media_id").isNotNull())
-        .select("media_id", "date", "unique_visitors", "event_count")
-    )
+def start_upsert(stream: DataFrame, store: TableStore, table: str, checkpoint: str, with_audience: bool = False):
+    """Start the upsert of a raw pull stream; it drains what is there and stops, which suits a scheduled run."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: upsert_batch(batch, store, table, with_audience))
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

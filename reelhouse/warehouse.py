@@ -13,8 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions import path_ingest_date
 from reelhouse.operators import clean, model
 from reelhouse.operators.calendar import date_dimension
+from reelhouse.operators.reports import latest_snapshot_rows
 from reelhouse.session import ensure_utc
 from reelhouse.sources.pulls import Pulls, read_pulls, read_table
 
@@ -72,8 +74,8 @@ class Warehouse:
 
     @cached_property
     def media_ids(self) -> DataFrame:
-        """Media ids of the media table: every hashed_id delivered (no dedup needed for a key set)."""
-        return self.pulls.media.select(F.col("hashed_id").alias("media_id"))
+        """Media ids of the media table: every hashed_id delivered once, so that the set stays small enough to broadcast."""
+        return self.pulls.media.select(F.col("hashed_id").alias("media_id")).distinct()
 
     @cached_property
     def tracked(self) -> DataFrame:
@@ -103,6 +105,12 @@ class Warehouse:
     def fact_engagement_curve(self) -> DataFrame:
         return model.fact_engagement_curve(self.engagement_curve)
 
+    @cached_property
+    def latest_engagement_curve(self) -> DataFrame:
+        """The curve fact of the latest snapshot date; curves of other dates are never unpacked."""
+        dated = self.pulls.curves.withColumn("ingest_date", path_ingest_date("file_path"))
+        return model.fact_engagement_curve(clean.silver_engagement_curve(latest_snapshot_rows(dated, "ingest_date")))
+
     @cached_property
     def gold(self) -> model.Gold:
         return model.Gold(

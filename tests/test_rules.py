@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
 from reelhouse.functions import classify_channel, page_number, parse_iso_date, parse_utc_timestamp, url_host
-from reelhouse.operators import approx, incremental, reports
+from reelhouse.operators import approx, forecast, incremental, quality, reports
 from reelhouse.operators.calendar import date_dimension
 
 
@@ -137,3 +138,25 @@ def test_estimated_visitors_of_small_groups_are_exact(spark):
     visits = [("m", f"v{i % 300}", at) for i in range(900)] + [("m", "", at), ("m", None, at), ("n", None, at), ("n", "v1", None)]
     found = approx.approx_daily_audience(spark.createDataFrame(visits, "media_id string, visitor_key string, received_at timestamp")).collect()
     assert {(r.media_id, round(r.unique_visitors_approx), r.event_count) for r in found} == {("m", 301, 902), ("n", 0, 1)}
+
+
+def test_forecast_follows_a_wave_and_gives_young_media_their_mean(spark):
+    last = dt.date(2026, 9, 30)
+    plays = {d: round(100 + 50 * math.sin(2 * math.pi * d / 40)) for d in range(-200, 1)}
+    rows = [("wave", last + dt.timedelta(days=d), n) for d, n in plays.items() if d % 11] + [("young", last - dt.timedelta(days=d), 4 + d % 2 * 2) for d in (14, 15, 16, 17)] + [("empty", last, None)]
+    got = forecast.forecast_daily_plays(spark.createDataFrame(rows, "media_id string, date date, play_count bigint")).collect()
+    assert {m: sum(r["media_id"] == m for r in got) for m in ("wave", "young", "empty")} == {"wave": 28, "young": 28, "empty": 0}
+    assert {r["plays_forecast"] for r in got if r["media_id"] == "young"} == {5.0}
+    assert max(abs(r["plays_forecast"] - r["plays"]) for r in got if r["media_id"] == "wave" and r["plays"]) < 15
+    assert all(r["plays"] is None for r in got if r["date"] > last)
+
+
+def test_landing_is_compared_with_the_call_log(spark):
+    day = dt.date(2026, 9, 1)
+    calls = spark.createDataFrame(
+        [("stats/events", day, "m", 200, 3), ("stats/events", day, "m", None, 0), ("other", day, "m", 200, 9), ("stats/events", day, None, 500, 0)],
+        "endpoint string, run_date date, media_id string, status int, records int",
+    )
+    landed = spark.createDataFrame([("events/ingest_date=2026-09-01/media_id=m/page_0001.json",)] * 2 + [("events/ingest_date=2026-09-02/media_id=n/page_0001.json",)], "file_path string")
+    got = quality.reconcile_landing(calls, {"events": landed}, {"events": "stats/events"}).collect()
+    assert {tuple(r) for r in got} == {("events", day, "m", 2, 1, 3, 2, -1), ("events", day, None, 1, 1, 0, 0, 0), ("events", dt.date(2026, 9, 2), "n", 0, 0, 0, 1, 1)}

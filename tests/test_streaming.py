@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import path_ingest_date
 from reelhouse.operators import clean
+from reelhouse.plans.silver import DAY
 from reelhouse.sources.pulls import read_table
+from reelhouse.sources.store import TableStore
 from reelhouse.streaming import jobs, upserts
 from tests.frames import rows
 
@@ -29,21 +31,21 @@ def _split_source(spark, root, table, descending):
 
 
 @pytest.mark.parametrize(
-    "table,spec,silver",
+    "table,stored,silver",
     [
-        ("event_pulls", upserts.EVENTS, clean.silver_events),
-        ("daily_stat_pulls", upserts.DAILY_STATS, clean.silver_stats_daily),
-        ("visitor_pulls", upserts.VISITORS, clean.silver_visitors),
+        ("event_pulls", "events", clean.silver_events),
+        ("daily_stat_pulls", "media_stats_daily", clean.silver_stats_daily),
+        ("visitor_pulls", "visitors", clean.silver_visitors),
     ],
 )
-def test_upsert_matches_batch_with_late_batches(spark, data_dir, table, spec, silver):
+def test_upsert_matches_batch_with_late_batches(spark, data_dir, table, stored, silver):
     source, raw, batches = _split_source(spark, f"{data_dir}/sf0.001", table, descending=True)
     assert batches > 1
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
     base = tempfile.mkdtemp(prefix="stream-")
-    q = upserts.start_upsert(stream, spec, f"{base}/table", f"{base}/checkpoint")
+    q = upserts.start_upsert(stream, TableStore(spark, base), stored, f"{base}/checkpoint")
     q.awaitTermination()
-    got = upserts.stored_table(spark, f"{base}/table", spec, raw.schema)
+    got = TableStore(spark, base).read(stored).drop(DAY)
     expected = silver(raw)
     assert got.columns == expected.columns
     assert rows(got.toPandas()) == rows(expected.toPandas())
@@ -53,9 +55,9 @@ def test_restart_neither_loses_nor_reapplies(spark, data_dir):
     source, raw, _ = _split_source(spark, f"{data_dir}/sf0.001", "event_pulls", descending=False)
     base = tempfile.mkdtemp(prefix="stream-")
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
-    upserts.start_upsert(stream, upserts.EVENTS, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    upserts.start_upsert(stream, upserts.EVENTS, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    got = upserts.stored_table(spark, f"{base}/table", upserts.EVENTS, raw.schema)
+    upserts.start_upsert(stream, TableStore(spark, base), "events", f"{base}/checkpoint").awaitTermination()
+    upserts.start_upsert(stream, TableStore(spark, base), "events", f"{base}/checkpoint").awaitTermination()
+    got = TableStore(spark, base).read("events").drop(DAY)
     assert rows(got.toPandas()) == rows(clean.silver_events(raw).toPandas())
 
 
