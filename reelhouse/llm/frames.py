@@ -5,14 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.session import checkpoint_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` to the session's shared checkpoint folder and go on from there, so lost executors cost no recomputation."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
