@@ -24,6 +24,8 @@ from reelhouse.llm.page_examples import PAGES
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed frame hr img input link meta param source track wbr".split())
 UNSEEN = set("audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split())
+#: What can stand in a page's head.  Anything else ends an open head, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: A start tag of the first kind ends an open element of the second, up to one of the third.
 IMPLIED_ENDS = [
     ({"li"}, {"li"}, {"ul", "ol", "menu"}),
@@ -60,12 +62,14 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end("head", set())
         if tag in EMPTY:
             if tag == "br" and self.blocks and not self.fresh:
                 self.blocks[-1][1].append(" ")
             self.fresh |= tag == "hr"
             return
-        if tag in ("html", "body") and len(self.open) > 1 and any(t == tag for t, _ in self.open):
+        if tag in ("html", "head", "body") and len(self.open) > 1 and any(t == tag for t, _ in self.open):
             return
         at = self.open[-1][1]
         if tag not in INLINE and tag not in UNSEEN:
@@ -103,6 +107,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end("head", set())
         if self.unseen or not data or self.fresh and data.isspace():
             return
         at = self.open[-1][1]

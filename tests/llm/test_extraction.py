@@ -13,6 +13,9 @@ from tests.llm.rows import sentence
 LONG, SHORT = sentence(1, 60), sentence(2, 4)
 PAGES = {
     "article": (f"<html><head><title>t</title></head><body><nav><a>home</a></nav><article><h1>{SHORT}</h1><p>{LONG}</p><p>{SHORT}</p></article><footer>foot</footer>", [SHORT, LONG, SHORT]),
+    "open head": (f"<html><head><title>t</title><body><nav><a>home</a></nav><article><h1>{SHORT}</h1><p>{LONG}</p></article>", [SHORT, LONG]),
+    "head without body": (f"<head><head><meta charset='utf-8'><title>t</title><style>p {{}}</style><article><p>{LONG}</p></article>", [LONG]),
+    "text after head": (f"<head><title>t</title>\n{LONG}", [LONG]),
     "unclosed": (f"<script>var t='</p>'</script><article><p><b>{LONG}<br><p>{SHORT} &amp;&nbsp;&#233;</article>", [LONG, f"{SHORT} & é"]),
     "classes": (f"<div class='menu'><a>one</a></div><div id='content'><h2>{SHORT}</h2><p>{LONG}\n  {SHORT}</p></div><div class='sidebar'>{LONG}</div>", [SHORT, f"{LONG} {SHORT}"]),
     "comments": (f"<main><p>{LONG}</p><div class='ad'>{SHORT}</div><p>{LONG}</p></main><section id='comments'><h2>c</h2><p>{LONG}</p></section>", [LONG, LONG]),
