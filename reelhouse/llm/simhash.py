@@ -104,16 +104,11 @@ def _links(group: pa.Table, radius: int) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """All documents with their `fingerprint` (16 hexadecimal digits) and `component_id`.
+def _classes(distinct: DataFrame, radius: int) -> DataFrame:
+    """The `component_id` of each fingerprint, here `value`: the smallest `first_id` reachable over links.
 
-    Documents whose fingerprints differ in `radius` bits or fewer are linked; `component_id` is the smallest doc_id
-    reachable over links, the document's own included.  Texts without words have fingerprint zero and link like others.
-    Ids are whole numbers.  A row without an id takes the component of its fingerprint, null if no row with an id has it,
-    and links nothing.  Rows that repeat keep their number.  Columns named like the new ones are replaced.
+    `distinct` has every `fingerprint` once.  One without a `first_id` links nothing and has no component.
     """
-    marked = stored(fingerprints(docs.select("doc_id", "text"), shingle))
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("long")).alias("first_id")))
     known = distinct.where("first_id is not null")
 
     edges = [64 * i // (radius + 1) for i in range(radius + 2)]
@@ -131,17 +126,41 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
     found = components(links)
     classes = distinct.join(found, distinct["first_id"] == found["node"], "left")
-    classes = classes.select(F.col("fingerprint").alias("value"), F.coalesce("component", "first_id").alias("component_id"))
+    return classes.select(F.col("fingerprint").alias("value"), F.coalesce("component", "first_id").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """All documents with their `fingerprint` (16 hexadecimal digits) and `component_id`.
+
+    Documents whose fingerprints differ in `radius` bits or fewer are linked; `component_id` is the smallest doc_id
+    reachable over links, the document's own included.  Texts without words have fingerprint zero and link like others.
+    Ids are whole numbers.  A row without an id takes the component of its fingerprint, null if no row with an id has it,
+    and links nothing.  Rows that repeat keep their number.  Columns named like the new ones are replaced.
+    """
+    marked = stored(fingerprints(docs.select("doc_id", "text"), shingle))
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("long")).alias("first_id")))
+    classes = _classes(distinct, radius)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     by_value = marked.join(classes, marked["fingerprint"] == classes["value"])
     return by_value.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """Documents without near duplicates: of each component only the one with the smallest id stays, with all its columns.
+    """Documents without near duplicates: exactly one row of each component stays, with all its columns.
 
-    Rows without an id stay only if no row with an id has their component.
+    It is the one with the smallest id; rows without an id come last.  Hashes of the text and of the other columns decide
+    between rows that share an id.  Here rows without an id link like others, and so do different texts with one id.
     """
-    found = near_duplicates(docs, shingle, radius).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = packed(docs, id=docs["doc_id"])
-    return unpacked(rows.join(found, rows["id"].eqNullSafe(found["kept_id"]), "left_semi"))
+    others = F.to_json(F.struct(F.lit(0).alias("_"), *[docs[c] for c in docs.columns if c not in ("doc_id", "text")]))
+    place = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].cast("long").alias("id"), F.xxhash64(docs["text"]).alias("text"), F.xxhash64(others).alias("others"))
+    marked = fingerprints(docs.select(place.alias("doc_id"), "text"), shingle).withColumnRenamed("doc_id", "place")
+    counted = marked.groupBy("fingerprint", "place").agg(F.count(F.lit(1)).alias("copies"))
+    firsts = counted.groupBy("fingerprint").agg(F.min(F.struct("place", "copies")).alias("first"))
+    distinct = stored(firsts.withColumn("first_id", F.col("fingerprint")))
+    classes = _classes(distinct.select("fingerprint", "first_id"), radius)
+    by_class = distinct.join(classes, distinct["fingerprint"] == classes["value"])
+    kept = stored(by_class.groupBy("component_id").agg(F.min("first").alias("first")).select("component_id", "first.*"))
+    # Only rows that equal each other in all columns are left to choose from, so only those are shuffled for it.
+    rows = packed(docs, at=place)
+    once, repeated = (rows.join(kept.where(which).withColumnRenamed("place", "kept"), F.col("at") == F.col("kept")) for which in ("copies = 1", "copies > 1"))
+    return unpacked(once.select("row").union(repeated.groupBy("component_id").agg(F.first("row").alias("row")).select("row")))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from reelhouse.llm import passages, simhash
-from tests.llm.rows import SCHEMA, documents, lower, words
+from tests.llm.rows import SCHEMA, documents, lower, sentence, words
 
 
 def _fingerprint(text):
@@ -81,3 +82,16 @@ def test_repeated_passages_equal_brute_force(spark):
         assert {r.doc_id: (r.n_words, r.n_removed, words(r.text)) for r in found} == {i: (len(w), len(w) - len(expected[i]), expected[i]) for i, w in rows.items()}
     assert found[0].asDict().keys() == {*docs.columns, "n_removed"}
     assert {r.doc_id for r in passages.cut_repeated_passages(docs).collect()} == {i for i, w in rows.items() if expected[i] or not w}
+
+
+def test_one_row_of_each_component_stays(spark):
+    """Rows that repeat, share an id or have none leave no copies."""
+    first, second, third, fourth = (sentence(i, 50) for i in range(20, 24))
+    rows = [(1, first, "a"), (1, first, "a"), (2, first, "a"), (1, second, "b"), (3, second, "a"), (None, third, "a"), (None, third, "a"), (None, third, "b"), (None, first, "a"), (None, fourth, None), (5, fourth, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = [tuple(r) for r in simhash.one_of_each(docs).collect()]
+    assert sorted(r[:2] for r in found if r[0]) == sorted([(1, first), (1, second), (5, fourth)])
+    assert [r[1] for r in found if r[0] is None] == [third]
+    assert set(found) <= set(rows)
+    again = simhash.one_of_each(docs.orderBy("source", F.desc("text"))).collect()
+    assert {tuple(r) for r in again} == set(found)
