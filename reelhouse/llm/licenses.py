@@ -2,7 +2,8 @@
 
 The automaton holds every run of words of every template.  Streaming a document through it gives, at each word, the
 longest run of template words that ends there.  Maximal runs are then chained, template by template, as long as both the
-document and the template move on; the share of the template that a chain covers is its score.
+document and the template move on; the share of the template that a chain covers is its score.  Names of licences contain
+each other, so where chains of several labels overlap, the one with the most words counts.
 """
 
 from __future__ import annotations
@@ -83,7 +84,8 @@ class Automaton:
 class LicenseScanner:
     """Matches documents against phrases and templates, each given as {label: wording}."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, list[str]]):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, list[str]], least_cover: float = LEAST_COVER):
+        self.least_cover = least_cover
         self.labels = [*phrases, *(label for label, texts in templates.items() for _ in texts)]
         texts = [t.encode().translate(_WORDS).split() for t in [*phrases.values(), *(t for texts in templates.values() for t in texts)]]
         self.phrases, self.sizes = len(phrases), [len(t) for t in texts]
@@ -104,8 +106,8 @@ class LicenseScanner:
             if found:
                 self.full[state] = found
 
-    def scan(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], dict[int, float]]:
-        """Number of words, phrases found as (first word, phrase), and the best cover of each template."""
+    def scan(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], set[str], float]:
+        """Number of words, phrases found as (first word, phrase), labels of covered templates, and the best cover of any."""
         words = (text or b"").translate(_WORDS).split()
         steps, link, length, full = self.automaton.steps, self.automaton.link, self.automaton.length, self.full
         phrases, runs, state, size = [], [], 0, 0
@@ -128,20 +130,38 @@ class LicenseScanner:
                     phrases += [(i + 1 - n, p) for p, n in full[state] if size >= n]
         if size >= LEAST_RUN:
             runs.append((len(words), size, state))
-        return len(words), phrases, self._covers(runs)
+        return len(words), phrases, *self._covers(runs)
 
-    def _covers(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        best: dict[int, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}
+    def _covers(self, runs: list[tuple[int, int, int]]) -> tuple[set[str], float]:
+        best = 0.0
+        chains: dict[int, tuple[int, int, int, int]] = {}
+        covered_spans: dict[tuple[int, int], tuple[int, int]] = {}
         for end, size, state in runs:
             for template, place in self.automaton.ends[state].items():
-                last_end, last_place, covered = chains.get(template, (-MOST_GAP - 1, 0, 0))
+                if template < self.phrases:
+                    continue
+                start, last_end, last_place, covered = chains.get(template, (0, -MOST_GAP - 1, 0, 0))
                 fresh = min(size, end - last_end, place - last_place)
-                near = end - size - last_end <= MOST_GAP and 0 < place - last_place <= size + MOST_GAP
-                covered = covered + fresh if near and fresh > 0 else size
-                chains[template] = (end, place, covered)
-                best[template] = max(best.get(template, 0.0), covered / self.sizes[template])
-        return best
+                close = end - size - last_end <= MOST_GAP
+                if close and 0 < place - last_place <= size + MOST_GAP and covered + fresh > size:
+                    covered += fresh
+                elif close and size < covered < self.least_cover * self.sizes[template]:
+                    continue  # A short run from elsewhere in the template does not end a longer chain.
+                else:
+                    start, covered = end - size, size
+                chains[template] = (start, end, place, covered)
+                cover = covered / self.sizes[template]
+                best = max(best, cover)
+                if cover >= self.least_cover:
+                    covered_spans[template, start] = (end, covered)
+        labels: set[str] = set()
+        owners: dict[int, tuple[int, str]] = {}
+        for (template, start), (end, covered) in sorted(covered_spans.items(), key=lambda item: -item[1][1]):
+            label, span = self.labels[template], range(start, end)
+            if all(label == other or covered == more for more, other in {owners[word] for word in span if word in owners}):
+                owners.update(dict.fromkeys(span, (covered, label)))
+                labels.add(label)
+        return labels, min(1.0, best)
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES, least_cover: float = LEAST_COVER) -> DataFrame:
@@ -155,16 +175,15 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     shared = docs.sparkSession.sparkContext.broadcast((phrases, templates))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(*shared.value)
+        scanner = LicenseScanner(*shared.value, least_cover)
         for batch in batches:
             found = []
             for text in batch.column("text").cast(pa.binary()):
-                n_words, places, covers = scanner.scan(text.as_py())
+                n_words, places, covered, cover = scanner.scan(text.as_py())
                 starts = [start for start, _ in places]
                 base = {scanner.labels[p] for _, p in places}
-                more = {scanner.labels[t] for t, cover in covers.items() if cover >= least_cover and t >= scanner.phrases}
-                score = max([float(bool(base)), *(min(1.0, c) for t, c in covers.items() if t >= scanner.phrases)])
-                found.append((n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(base | more)), score))
+                score = max(float(bool(base)), cover)
+                found.append((n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(base | covered)), score))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()], strict=True)] if found else []
             if columns:
                 yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", *added])

@@ -88,6 +88,26 @@ def test_license_templates_with_gaps(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == {1: "bsd", 2: ""}
 
 
+def test_common_license_notices():
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES)
+    notices = {
+        "licensed under CC BY 3.0": {"cc-by"},
+        "Text is licensed under CC BY-NC-SA 4.0.": {"cc-by-nc-sa"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": {"cc-by-sa"},
+        "This work is licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License": {"cc-by-nc-nd"},
+        "Code is licensed under CC BY 4.0 and text is licensed under CC BY-SA 4.0": {"cc-by", "cc-by-sa"},
+        "made available under the terms of the Eclipse Public License v. 2.0": {"epl"},
+        "This is free and unencumbered software released into the public domain.": {"unlicense"},
+        "The data are dedicated under CC0 1.0 Universal": {"cc0"},
+        "the terms of the public domain": set(),
+    }
+    assert {text: scanner.scan(text.encode())[2] for text in notices} == notices
+    for label, texts in licenses.TEMPLATES.items():
+        # A changed word in every stretch of 200, as in an edited copy.
+        edited = [" ".join("changed" if i % 200 == 100 else w for i, w in enumerate(text.split())) for text in texts]
+        assert all(label in scanner.scan(text.encode())[2] for text in edited), label
+
+
 @pytest.mark.parametrize("block_bytes", [2000, 1 << 20])
 def test_likelihood_equals_brute_force(spark, block_bytes):
     docs = documents(spark)
