@@ -1,7 +1,7 @@
 """Named jobs over a folder of corpus tables: (spark, folder) -> DataFrame.
 
-The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `benchmark` (item_id, text) and
-`pages` (page_id, url, html) as Parquet.  Each job works on its whole table.
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `benchmark` (item_id, text),
+`pages` (page_id, url, html) and `embeddings` (vec_id, embedding) as Parquet.  Each job works on its whole table.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import decontamination, extraction, language_model, languages, licenses, mixing, passages, quality_compression, quality_rules, simhash
+from reelhouse.llm import decontamination, extraction, language_model, languages, licenses, mixing, passages, phrases, quality_compression, quality_rules, simhash
 from reelhouse.llm.frames import fold, table
+from reelhouse.llm.top_k import top_k
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +76,14 @@ def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     model = quality_rules.train(docs.where(fold("doc_id", 5) != 0), table(spark, folder, "labels"))
     return quality_rules.judge_quality(docs, model).drop("text")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors most like each twentieth one, by exact inner products of components in 64ths."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return top_k(vectors, vectors.where("id % 20 = 0"), 20, scale=64)
