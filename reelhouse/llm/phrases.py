@@ -6,7 +6,7 @@ interval extend it to the left, and the interval of the longer phrase lies withi
 the extension to the right.  So the index lists every phrase of the shard with its count, and needs no text for it.
 
 Most phrases are rare everywhere.  First, shards send only hashes of their phrases with counts; the sums can only
-be too high, where hashes collide.  Then shards spell the phrases whose sum is high enough, and those are added up exactly.
+be too high, where hashes collide.  Then shards spell the phrases whose sum is high enough, and those are added up by their letters, exactly.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from reelhouse.session import stored
 _PIECES = bytes(10 if chr(b) in ".,;:!?" else b for b in LOWER)
 _COUNTS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
 _COUNTS_SQL = "shard int, block int, hashes binary, counts binary"
+_SPELLED = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("phrases", pa.binary()), ("counts", pa.binary())])
+_SPELLED_SQL = "lang string, shard int, phrases binary, counts binary"
 _PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("count", pa.int64())])
 _PHRASES_SQL = "lang string, phrase string, words int, count long"
 
@@ -36,11 +38,11 @@ class FmIndex:
 
     def __init__(self, numbers: np.ndarray, depth: int):
         self.numbers, self.depth = numbers, depth
-        self.order = np.lexsort([np.roll(numbers, -i) for i in reversed(range(depth))])
+        self.order = np.lexsort([np.roll(numbers, -i) for i in reversed(range(depth))]).astype(np.int32)
         self.before = numbers[self.order - 1]
         # Where each row's text, one word longer to the left, stands in the order: equal words keep their sequence.
-        self.longer = np.empty(len(numbers), np.int64)
-        self.longer[np.argsort(self.before, kind="stable")] = np.arange(len(numbers))
+        self.longer = np.empty(len(numbers), np.int32)
+        self.longer[np.argsort(self.before, kind="stable")] = np.arange(len(numbers), dtype=np.int32)
 
     def intervals(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For phrases of 1 to `depth` words: where each interval begins, and its size."""
@@ -52,12 +54,14 @@ class FmIndex:
 
     def extend_left(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Intervals of all phrases that are one word longer than those of the given intervals."""
-        interval = np.repeat(np.arange(len(starts)), sizes)
-        rows = np.arange(len(interval)) + (starts - np.cumsum(sizes) + sizes)[interval]
+        interval = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
+        rows = np.arange(len(interval), dtype=np.int32) + (starts - np.cumsum(sizes) + sizes).astype(np.int32)[interval]
         real = self.before[rows] != 0
         rows, interval = rows[real], interval[real]
         # Rows of one interval that follow the same word move to places side by side.
-        order = np.argsort(self.longer[rows])
+        moved = np.full(len(self.numbers), -1, np.int32)
+        moved[self.longer[rows]] = np.arange(len(rows), dtype=np.int32)
+        order = moved[moved >= 0]
         rows, interval = rows[order], interval[order]
         new = np.flatnonzero((np.diff(interval, prepend=-1) != 0) | (np.diff(self.before[rows], prepend=0) != 0))
         return self.longer[rows[new]], np.diff(np.append(new, len(rows)))
@@ -74,18 +78,18 @@ class _Shard:
         self.words_by_lang = np.bincount(lang, minlength=len(self.langs))
         sizes = words.ends - words.starts
         offsets = np.append(0, np.cumsum(sizes))
-        letters = words.buffer[np.repeat(words.starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        letters = words.buffer[(words.buffer != 32) & ((words.buffer < 9) | (words.buffer > 13))]
         spelled = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
         codes, where, numbers = np.unique(spelled.indices.to_numpy() * np.int64(len(self.langs)) + lang, return_index=True, return_inverse=True)
         self.spelling, self.lang = spelled.dictionary.take(pa.array(codes // len(self.langs))), codes % len(self.langs)
         salts = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in self.langs], np.uint64)
         self.hash = np.append(np.uint64(0), mix(words.hashes()[where] + salts[self.lang]))
         # Words are numbered from 1; a 0 follows each piece.
-        ends = np.append(0, np.cumsum((words.buffer >= 10) & (words.buffer <= 13)))
-        piece = ends[words.starts]
+        piece = np.searchsorted(np.flatnonzero((words.buffer >= 10) & (words.buffer <= 13)), words.starts)
         at = np.arange(len(piece)) + np.cumsum(np.diff(piece, prepend=piece[:1]) != 0)
-        row = np.zeros(at[-1] + 2 if len(at) else 1, np.int64)
+        row = np.zeros(at[-1] + 2 if len(at) else 1, np.int32)
         row[at] = numbers + 1
+        del words, lang, sizes, offsets, letters, spelled, codes, where, numbers, piece, at
         self.index = FmIndex(row, longest)
         levels = self.index.intervals()
         #: Of each distinct phrase: a place in the row where it stands, its number of words, its count.
@@ -97,17 +101,14 @@ class _Shard:
         """A hash of each phrase and its language, alike in every shard."""
         return span_hashes(self.hash[self.index.numbers], self.places, self.places + self.lengths)
 
-    def spelled(self, chosen: np.ndarray) -> pa.Table:
-        """The chosen phrases in letters, and each language's number of words as its phrase of none."""
-        names = pa.array(self.langs, pa.string())
-        found = [pa.table([names, pa.array([""] * len(names)), np.zeros(len(names), np.int32), self.words_by_lang], schema=_PHRASES)]
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen phrases in letters; phrases are in order of length."""
+        found = [pa.array([], pa.large_binary())]
         for length in np.unique(self.lengths[chosen]).tolist():
-            which = chosen & (self.lengths == length)
-            numbers = [self.index.numbers[self.places[which] + i] - 1 for i in range(length)]
-            phrase = pc.binary_join_element_wise(*[self.spelling.take(pa.array(n)) for n in numbers], pa.scalar(b" ", pa.large_binary()))
-            lang = names.take(pa.array(self.lang[numbers[0]]))
-            found.append(pa.table([lang, phrase.cast(pa.binary()).cast(pa.string()), np.full(len(lang), length, np.int32), self.counts[which]], schema=_PHRASES))
-        return pa.concat_tables(found)
+            places = self.places[chosen[self.lengths[chosen] == length]]
+            words = [self.spelling.take(pa.array(self.index.numbers[places + i] - 1)) for i in range(length)]
+            found.append(pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())))
+        return pa.concat_arrays(found)
 
 
 def _count(block: pa.Table, longest: int, shards: int) -> pa.Table:
@@ -133,13 +134,37 @@ def _frequent(sent: pa.Table, least: int) -> pa.Table:
     return pa.table([sent.column("shard"), sent.column("block"), pa.array([pack(p[member(p, common)]) for p in parts], pa.binary())], names=["shard", "block", "hashes"])
 
 
-def _spell(block: pa.Table, common: pa.Table, longest: int) -> pa.Table:
-    """A block's phrases that are frequent in the corpus, with their counts in the block."""
-    if not block.num_rows:
-        return _PHRASES.empty_table()
+def _spell(block: pa.Table, common: pa.Table, longest: int, shards: int) -> pa.Table:
+    """A block's phrases that may be frequent in the corpus, with their counts in the block.
+
+    One row for each language and stretch of hashes; the phrase of no words has the language's number of words.
+    """
     shard = _Shard(block, longest)
-    hashes = np.sort(np.concatenate([np.empty(0, np.uint64), *map(unpack, common.column("hashes").to_pylist())]))
-    return shard.spelled(member(shard.hashes(), hashes))
+    hashes = shard.hashes()
+    chosen = np.flatnonzero(member(hashes, np.sort(np.concatenate([np.empty(0, np.uint64), *map(unpack, common.column("hashes").to_pylist())]))))
+    langs = np.arange(len(shard.langs))
+    phrases = pa.concat_arrays([shard.spelled(chosen), pa.array([b""] * len(langs), pa.large_binary())])
+    counts = np.append(shard.counts[chosen], shard.words_by_lang)
+    lang = np.append(shard.lang[shard.index.numbers[shard.places[chosen]] - 1], langs)
+    stretch = np.append((hashes[chosen] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.zeros(len(langs), np.uint64)).astype(np.int64)
+    # Within a row phrases keep the order of the index, where those that begin alike are neighbours: that compresses well.
+    order = np.lexsort((stretch, lang))
+    cuts = np.flatnonzero(np.diff(lang[order] * shards + stretch[order], prepend=-1))
+    rows = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True)]
+    texts = [b"\n".join(phrases.take(pa.array(row)).to_pylist()) for row in rows]
+    return pa.table([[shard.langs[lang[r[0]]] for r in rows], [stretch[r[0]] for r in rows], texts, [planes(counts[r]) for r in rows]], schema=_SPELLED)
+
+
+def _add_up(sent: pa.Table, least: int) -> pa.Table:
+    """Phrases of a language and stretch that occur `least` times or more, counted by their letters."""
+    phrases = pa.array(b"\n".join(sent.column("phrases").to_pylist()).split(b"\n")).dictionary_encode()
+    counts = np.concatenate([from_planes(c, np.int64) for c in sent.column("counts").to_pylist()])
+    totals = np.zeros(len(phrases.dictionary), np.int64)
+    np.add.at(totals, phrases.indices.to_numpy(), counts)
+    spelled = phrases.dictionary.cast(pa.string())
+    words = np.where(pc.equal(spelled, "").to_numpy(zero_copy_only=False), 0, pc.count_substring(spelled, " ").to_numpy() + 1)
+    found = pa.table([pa.array([sent.column("lang")[0].as_py()] * len(spelled), pa.string()), spelled, words.astype(np.int32), totals], schema=_PHRASES)
+    return found.filter(pa.array((totals >= least) | (words == 0)))
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -154,8 +179,8 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, block_byte
     blocks = parts.select("block", "text", "lang").groupBy("block")
     sent = blocks.applyInArrow(lambda block: _count(block, longest, count), _COUNTS_SQL)
     common = sent.groupBy("shard").applyInArrow(lambda sent: _frequent(sent, least), "shard int, block int, hashes binary")
-    spelled = blocks.cogroup(common.groupBy("block")).applyInArrow(lambda block, common: _spell(block, common, longest), _PHRASES_SQL)
-    return spelled.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.col("words") == 0))
+    spelled = blocks.cogroup(common.groupBy("block")).applyInArrow(lambda block, common: _spell(block, common, longest, count), _SPELLED_SQL)
+    return spelled.groupBy("lang", "shard").applyInArrow(lambda sent: _add_up(sent, least), _PHRASES_SQL)
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, share: float = 0.5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
