@@ -8,24 +8,25 @@ it.  Jobs that maintain stored tables live in :mod:`reelhouse.plans`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import path_ingest_date
 from reelhouse.operators import approx, audience, forecast, incremental, model, people, quality, reach, reports
 from reelhouse.operators.calendar import date_dimension as _date_dimension
-from reelhouse.operators.clean import build_silver
 from reelhouse.operators.clean import media_channel as _media_channel
 from reelhouse.operators.coviewing import media_co_viewing as _co_viewing
+from reelhouse.plans import erasure
 from reelhouse.plans import gold as gold_plan
 from reelhouse.plans import incremental_gold
 from reelhouse.plans import refresh
 from reelhouse.plans import silver as silver_plan
-from reelhouse.plans.ingest import ENDPOINTS, stored_plan
-from reelhouse.session import new_workspace
+from reelhouse.session import checkpoint_root, new_workspace
 from reelhouse.sources import bronze
 from reelhouse.sources.bronze import landed_page_inventory as _landed_page_inventory
-from reelhouse.sources.pulls import on_ingest_date, up_to_ingest_date
+from reelhouse.sources.pulls import up_to_ingest_date
 from reelhouse.sources.store import TableStore
 from reelhouse.warehouse import Warehouse
 
@@ -75,8 +76,8 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows dropped by cleaning, with reason and offending value, stored as a table of their own."""
     store = _store(spark, "quarantine")
-    store.publish([silver_plan.quarantine(store, Warehouse(spark, root).pulls)])
-    return store.read("rejected_rows").drop(silver_plan.DAY)
+    store.replace(silver_plan.quarantined(Warehouse(spark, root).pulls), "rejected_rows", "ingest_date")
+    return store.read("rejected_rows").drop("ingest_date")
 
 
 def landed_page_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -333,11 +334,8 @@ def reconcile_feeds(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Raw versus silver counts for one ingest date (default: the latest)."""
     w = Warehouse(spark, root)
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
-    upto = build_silver(w.pulls.restrict(lambda df: up_to_ingest_date(df, run_date)))
-    p = w.pulls
-    return quality.reconcile_feeds(
-        on_ingest_date(p.events, run_date), on_ingest_date(p.visitors, run_date), on_ingest_date(p.daily, run_date), upto
-    )
+    p = w.pulls.restrict(lambda df: up_to_ingest_date(df, run_date))
+    return quality.reconcile_feeds(p.events, p.visitors, p.daily, run_date)
 
 
 # ---------------------------------------------------------------- ingest planning
@@ -380,14 +378,19 @@ def pull_request_plan(
     lookback_days: int = incremental.LOOKBACK_DAYS,
     tables: str | None = None,
 ) -> DataFrame:
-    """The requests a run must send, per feed and tracked media; a rerun over the same ``tables`` folder gets the plan stored there."""
+    """The requests a run must send, per feed and tracked media.
+
+    The first run of a date stores its plan, and a rerun gets that one even if marks have moved since.  Plans lie in
+    ``tables``, or else in the session's checkpoint folder, apart for each input folder and set of parameters.
+    """
     w = Warehouse(spark, root)
     media = incremental.tracked_media(w.pulls.media)
     state = incremental.watermark_state(w.control("feed_marks"), media)
     floors = incremental.events_retention_floor(w.dim_media, run_date)
     windows = incremental.lookback_window_start(state, floors, lookback_days)
-    plan = incremental.pull_request_plan(windows, media, run_date, backfill)
-    return stored_plan(spark, TableStore(spark, tables or new_workspace(spark, "plans")), run_date, plan)
+    own = hashlib.sha256(repr((root, backfill, lookback_days)).encode()).hexdigest()[:16]
+    store = TableStore(spark, tables or f"{checkpoint_root(spark)}/plans-{own}")
+    return refresh.stored_plan(store, run_date, lambda: incremental.pull_request_plan(windows, media, run_date, backfill))
 
 
 def visitor_refresh_keys(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -425,7 +428,7 @@ def silver_daily_load(spark: SparkSession, root: str, run_date=None) -> DataFram
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
     store = _store(spark, "silver")
     earlier = w.pulls.restrict(lambda df: df.where(path_ingest_date("file_path") < F.lit(run_date).cast("date")))
-    silver_plan.rebuild_silver(spark, earlier, store, "seed")
+    silver_plan.rebuild_silver(spark, earlier, store)
     return silver_plan.fold_ingest_date(spark, w.pulls, store, run_date)
 
 
@@ -474,8 +477,8 @@ def incremental_gold_refresh(spark: SparkSession, root: str, run_date=None) -> D
     run_date = run_date or incremental.latest_ingest_date(w.pulls)
     store = _store(spark, "warehouse")
     earlier = w.pulls.restrict(lambda df: df.where(path_ingest_date("file_path") < F.lit(run_date).cast("date")))
-    silver_plan.rebuild_silver(spark, earlier, store, "seed")
-    gold_plan.build_and_publish(spark, silver_plan.read_silver(store), _date_dimension(spark), store, "seed")
+    silver_plan.rebuild_silver(spark, earlier, store)
+    gold_plan.build_and_publish(spark, silver_plan.read_silver(store), _date_dimension(spark), store)
     return incremental_gold.refresh_facts(spark, w.pulls, store, run_date)
 
 
@@ -510,4 +513,20 @@ def reconcile_landing(spark: SparkSession, root: str) -> DataFrame:
     """Records received by the call log against records landed, per feed, run and media."""
     w = Warehouse(spark, root)
     landed = {feed: pulls for feed, pulls in w.pulls.by_feed().items() if feed != "visitors"}
-    return quality.reconcile_landing(w.control("fetch_calls"), landed, ENDPOINTS)
+    return quality.reconcile_landing(w.control("fetch_calls"), landed, incremental.ENDPOINTS)
+
+
+def erase_visitors(spark: SparkSession, root: str, visitor_keys: DataFrame | None = None) -> DataFrame:
+    """Land all pulls and build silver and gold, then erase visitors from every layer; rows before and after.
+
+    By default those visitors go whose profile has an email address.
+    """
+    w = Warehouse(spark, root)
+    base, named = new_workspace(spark, "warehouse"), F.col("visitor_identity.email").isNotNull() & (F.col("visitor_key") != "")
+    keys = w.pulls.visitors.where(named).select("visitor_key") if visitor_keys is None else visitor_keys
+    store, landed = TableStore(spark, f"{base}/tables"), f"{base}/bronze"
+    for feed in erasure.LANDED:
+        bronze.land_feed(w.pulls.by_feed()[feed], landed, feed)
+    silver_plan.rebuild_silver(spark, w.pulls, store)
+    gold_plan.build_and_publish(spark, silver_plan.read_silver(store), _date_dimension(spark), store)
+    return erasure.erase_visitors(store, landed, keys)

@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.blocks import BLOCK_BYTES, blocks_of, from_planes, member, pack, planes, shard_bounds, texts_of, unpack
+from reelhouse.llm.blocks import blocks_of, from_planes, member, pack, planes, shard_bounds, texts_of, unpack
 from reelhouse.llm.words import LOWER, Words, mix, span_hashes
 from reelhouse.session import stored
 
 #: Small letters; marks that end a piece become line ends.
+BLOCK_BYTES = 5 << 20
 _PIECES = bytes(10 if chr(b) in ".,;:!?" else b for b in LOWER)
 _COUNTS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
 _COUNTS_SQL = "shard int, block int, hashes binary, counts binary"

@@ -28,6 +28,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] =
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def among(rows: DataFrame, keys: DataFrame, join: str = "left_semi") -> DataFrame:
+    """Rows whose values of the columns of ``keys`` are among them (with ``left_anti``: are not); NULL equals NULL."""
+    wanted = keys.select(*[F.col(c).alias(f"wanted_{c}") for c in keys.columns])
+    same = [rows[c].eqNullSafe(wanted[f"wanted_{c}"]) for c in keys.columns]
+    return rows.join(wanted, same, join)
+
+
 def merge_latest(
     current: DataFrame | None,
     incoming: DataFrame,

@@ -91,33 +91,29 @@ def referential_checks(gold) -> DataFrame:
     return _checks(sides, names)
 
 
-def reconcile_feeds(raw_events: DataFrame, raw_visitors: DataFrame, raw_daily: DataFrame, silver) -> DataFrame:
+def reconcile_feeds(events: DataFrame, visitors: DataFrame, daily: DataFrame, run_date) -> DataFrame:
     """Raw records, raw distinct keys (NULL counted once) and silver rows for three feeds.
 
-    ``raw_*`` are the pulls of one ingest date; ``silver`` is the state
-    after folding every ingest date up to it.  Reported, never enforced.
+    The pulls reach up to ``run_date``; raw figures are of that date alone.  Silver has one row per key, so counting the keys
+    that cleaning keeps gives its size without building it.  Reported, never enforced.
     """
-
-    def raw(frame: DataFrame, feed: str, key: str | None) -> DataFrame:
-        distinct = (
-            F.coalesce(F.count_distinct(key) + F.max(F.col(key).isNull().cast("int")), F.lit(0))
-            if key
-            else F.lit(None).cast("bigint")
-        )
-        return frame.agg(
-            F.count(F.lit(1)).alias("raw_records"), distinct.cast("bigint").alias("raw_distinct_keys")
-        ).select(F.lit(feed).alias("feed"), "raw_records", "raw_distinct_keys")
-
-    def rows(frame: DataFrame, feed: str) -> DataFrame:
-        return frame.agg(F.count(F.lit(1)).alias("silver_rows")).select(F.lit(feed).alias("feed"), "silver_rows")
-
-    raws = raw(raw_events, "events", "event_key").unionByName(raw(raw_visitors, "visitors", "visitor_key")).unionByName(
-        raw(raw_daily, "media_stats_daily", None)
-    )
-    counts = rows(silver.events, "events").unionByName(rows(silver.visitors, "visitors")).unionByName(
-        rows(silver.stats_daily, "media_stats_daily")
-    )
-    return raws.join(counts, "feed").select("feed", "raw_records", "raw_distinct_keys", "silver_rows")
+    day = typed_stats_daily(daily).select(F.struct("media_id", "date").alias("key"), F.col("date").isNotNull().alias("kept"), "ingest_date")
+    keyed = {"events": (events, "event_key"), "visitors": (visitors, "visitor_key")}
+    feeds = {
+        feed: rows.select(F.col(key).alias("key"), F.col(key).isNotNull().alias("kept"), path_ingest_date("file_path").alias("ingest_date"))
+        for feed, (rows, key) in keyed.items()
+    } | {"media_stats_daily": day}
+    counts = []
+    for feed, rows in feeds.items():
+        new = F.col("ingest_date") == F.lit(run_date).cast("date")
+        distinct = F.count_distinct(F.when(new, F.col("key"))) + F.coalesce(F.max((new & F.col("key").isNull()).cast("int")), F.lit(0))
+        counts.append(rows.agg(
+            F.lit(feed).alias("feed"),
+            F.count_if(new).alias("raw_records"),
+            (distinct if feed in keyed else F.lit(None)).cast("bigint").alias("raw_distinct_keys"),
+            F.count_distinct(F.when(F.col("kept"), F.col("key"))).alias("silver_rows"),
+        ))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def restated_days(daily_pulls: DataFrame) -> DataFrame:

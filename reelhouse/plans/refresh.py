@@ -2,14 +2,17 @@
 
 Each stage starts only when the one before succeeded and records one audit
 row per stage and run date.  Every stage is idempotent (landing replaces
-its own partitions, a fold of an already folded date is a no-op, gold is
-rebuilt whole and published atomically), so a stopped run started again
+the date's pages, folding a folded date changes nothing, gold is
+checked before it replaces the stored tables), so a stopped run started again
 with the same arguments ends with the same tables.  High-water marks move
 only after landing succeeded.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +26,27 @@ from reelhouse.sources.pulls import Pulls, on_ingest_date
 from reelhouse.sources.store import TableStore
 
 STAGES = ("landing", "silver", "gold")
+MARKS = "feed_marks"
+PLANS = "request_plans"
+
+
+def stored_plan(store: TableStore, run_date, make: Callable[[], DataFrame]) -> DataFrame:
+    """The request plan stored for ``run_date``; the first run of a date makes it, so a rerun asks for the same windows."""
+    of_date = F.col("part_date") == str(run_date)
+    plans = store.read(PLANS)
+    if plans is None or plans.where(of_date).isEmpty():
+        store.replace(make().withColumn("part_date", F.lit(str(run_date))), PLANS, "part_date")
+        plans = store.read(PLANS)
+    return plans.where(of_date).drop("part_date")
 
 
-def advance_and_store_marks(spark: SparkSession, store: TableStore, marks: DataFrame, media: DataFrame, landed: Pulls, run_date) -> None:
-    """Advance the stored marks with the landed batch and publish them as table ``feed_marks``."""
-    state_source = store.read("feed_marks")
-    if state_source is not None:
-        state = incremental.watermark_state(state_source, media)
-    else:
-        state = incremental.watermark_state(marks, media)
+def advance_and_store_marks(store: TableStore, marks: DataFrame, media: DataFrame, landed: Pulls, run_date) -> None:
+    """Advance the stored marks (at first ``marks``) with the landed batch."""
+    known = store.read(MARKS)
+    state = incremental.watermark_state(marks if known is None else known, media)
     advanced = incremental.advance_watermarks(state, incremental.batch_maxima(landed, run_date))
     as_text = F.date_format("new_watermark", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    store.write({"feed_marks": advanced.select("feed", "media_id", as_text.alias("watermark"))})
+    store.replace(advanced.select("feed", "media_id", as_text.alias("watermark")), MARKS)
 
 
 def daily_refresh(
@@ -46,36 +58,35 @@ def daily_refresh(
     run_date,
     full_rebuild: bool = False,
 ) -> DataFrame:
-    """Run landing, silver and gold for ``run_date``; returns ``(stage, run_date, status)``."""
+    """Run landing, silver and gold for ``run_date``; returns ``(stage, run_date, status)``.
+
+    A failed stage is logged with its error, which its audit record keeps too.  Only a full rebuild reads landed pages of
+    other dates.
+    """
     ensure_utc(spark)
-    status = {s: "skipped" for s in STAGES}
-    try:
+
+    def land() -> None:
         bronze.land_pulls(pulls.restrict(lambda df: on_ingest_date(df, run_date)), bronze_root)
-        status["landing"] = "succeeded"
+        advance_and_store_marks(store, marks, incremental.tracked_media(pulls.media), bronze.scan_landed(spark, bronze_root, run_date), run_date)
         store.write_audit("landing", run_date, "succeeded", {})
-    except Exception as exc:
-        status["landing"] = "failed"
-        store.write_audit("landing", run_date, "failed", {"error": str(exc)})
-    if status["landing"] == "succeeded":
-        landed = bronze.scan_landed(spark, bronze_root)
-        advance_and_store_marks(spark, store, marks, incremental.tracked_media(pulls.media), landed, run_date)
-        try:
-            if full_rebuild:
-                silver_plan.rebuild_silver(spark, landed, store, run_date)
-            else:
-                silver_plan.fold_ingest_date(spark, landed, store, run_date)
-            status["silver"] = "succeeded"
-        except Exception as exc:
-            status["silver"] = "failed"
-            store.write_audit("silver", run_date, "failed", {"error": str(exc)})
-    if status["silver"] == "succeeded":
+
+    def fold() -> None:
+        if full_rebuild:
+            silver_plan.rebuild_silver(spark, bronze.scan_landed(spark, bronze_root), store, run_date)
+        else:
+            silver_plan.fold_ingest_date(spark, bronze.scan_landed(spark, bronze_root, run_date), store, run_date)
+
+    def model() -> None:
+        gold_plan.build_and_publish(spark, silver_plan.read_silver(store), date_dimension(spark), store, run_date)
+
+    status = dict.fromkeys(STAGES, "skipped")
+    for stage, run in zip(STAGES, (land, fold, model), strict=True):
         try:
-            silver = silver_plan.read_silver(store)
-            gold_plan.build_and_publish(spark, silver, date_dimension(spark), store, run_date)
-            status["gold"] = "succeeded"
-        except Exception as exc:
-            status["gold"] = "failed"
-            store.write_audit("gold", run_date, "failed", {"error": str(exc)})
-    return spark.createDataFrame(
-        [(s, run_date, status[s]) for s in STAGES], "stage string, run_date date, status string"
-    )
+            run()
+            status[stage] = "succeeded"
+        except Exception as error:
+            logging.getLogger(__name__).exception("%s of %s failed", stage, run_date)
+            store.write_audit(stage, run_date, "failed", {"error": str(error)})
+            status[stage] = "failed"
+            break
+    return spark.createDataFrame([(s, run_date, status[s]) for s in STAGES], "stage string, run_date date, status string")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import clean
-from reelhouse.plans.silver import DAY
 from reelhouse.session import ensure_utc, new_workspace
 from reelhouse.sources.pulls import PULL_TABLES
 from reelhouse.sources.store import TableStore
@@ -34,8 +33,8 @@ def drain_upsert(spark: SparkSession, source: str, pulls: str, table: str, works
     ensure_utc(spark)
     store = TableStore(spark, workspace or new_workspace(spark, f"stream-{table}"))
     upserts.start_upsert(pull_stream(spark, source, pulls), store, table, f"{store.root}/checkpoint").awaitTermination()
-    found = store.read(table)
-    return upserts.CLEANERS[table](spark.createDataFrame([], PULL_TABLES[pulls][1])) if found is None else found.drop(DAY)
+    found = upserts.read_streamed(store, table)
+    return upserts.CLEANERS[table](spark.createDataFrame([], PULL_TABLES[pulls][1])) if found is None else found
 
 
 def drain_audience(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
@@ -44,10 +43,10 @@ def drain_audience(spark: SparkSession, source: str, workspace: str | None = Non
     store = TableStore(spark, workspace or new_workspace(spark, "stream-audience"))
     stream = pull_stream(spark, source, "event_pulls")
     upserts.start_upsert(stream, store, "events", f"{store.root}/checkpoint", with_audience=True).awaitTermination()
-    found = store.read(upserts.AUDIENCE)
+    found = upserts.read_streamed(store, upserts.AUDIENCE)
     if found is None:
         return upserts.audience_slices(clean.clean_events(spark.createDataFrame([], PULL_TABLES["event_pulls"][1])))
-    return found.drop(DAY)
+    return found
 
 
 def events_stream_merge(spark: SparkSession, root: str) -> DataFrame:

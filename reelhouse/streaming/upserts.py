@@ -1,23 +1,22 @@
 """Continuous last-write-wins upserts of feed pulls with Structured Streaming.
 
-Each micro-batch is merged into a stored silver table like a daily fold: touched days go to new folders, and one catalog
-file makes them current.  A stop in between leaves the table as it was.  The winner of a key depends only on the set of rows
-seen, so late rows count however late they come, and a batch that runs again after a stop changes nothing.
+Each micro-batch adds its own rows as one partition, which a batch that runs again after a stop replaces.  Readers keep the
+latest row of each key.  The winner depends only on the set of rows seen, so late rows count however late they come.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators import clean
-from reelhouse.plans.silver import DAY, merge_into
+from reelhouse.operators.merge import latest_per_key
+from reelhouse.plans.silver import SLICE, latest, sessions_of, versions, with_day
+from reelhouse.session import stored
 from reelhouse.sources.store import TableStore
 
 CLEANERS = {"events": clean.clean_events, "media_stats_daily": clean.clean_stats_daily, "visitors": clean.clean_visitors}
-AUDIENCE = "stream_audience"
+AUDIENCE = "audience"
 
 
 def audience_slices(events: DataFrame) -> DataFrame:
@@ -28,24 +27,35 @@ def audience_slices(events: DataFrame) -> DataFrame:
     )
 
 
-def changed_days(store: TableStore, entry: dict) -> set[str]:
-    """Days whose folders differ between the current version of a table and a staged one."""
-    current = store.entries().get(entry["table_name"])
-    old, new = json.loads(current["parts"]) if current else {}, json.loads(entry["parts"])
-    return {day for day in old.keys() | new.keys() if old.get(day) != new.get(day)}
+def read_streamed(store: TableStore, table: str) -> DataFrame | None:
+    """The current rows of a table that a stream keeps, or None before its first row."""
+    found = store.read(table)
+    if found is None:
+        return None
+    if table == AUDIENCE:
+        newest = latest_per_key(found, SLICE, [F.col("batch").cast("long").desc()])
+        return newest.where("event_count > 0").select(*SLICE, "unique_visitors", "event_count")
+    return latest(found.drop("batch"), table)
+
+
+def upsert_batch(batch: DataFrame, number: int, store: TableStore, table: str, with_audience: bool = False) -> None:
+    """Add one micro-batch to `table`; with the audience, count the slices again that its sessions are in or have left."""
+    rows = latest(CLEANERS[table](batch), table).withColumn("batch", F.lit(str(number)))
+    store.replace(rows, table, "batch")
+    if with_audience and store.exists(table):
+        events = with_day(store.read(table))
+        slices = stored(versions(events, F.col("batch") == str(number)).select(*SLICE).distinct())
+        counts = among_slices(slices, audience_slices(sessions_of(events.drop("batch"), slices)))
+        store.replace(counts.withColumn("batch", F.lit(str(number))), AUDIENCE, "batch")
 
 
-def upsert_batch(batch: DataFrame, store: TableStore, table: str, with_audience: bool = False) -> None:
-    """Merge one micro-batch into `table`; with the audience, recount the days it changed and publish both together."""
-    entries = [merge_into(store, table, CLEANERS[table](batch))]
-    if with_audience:
-        days = changed_days(store, entries[0])
-        counts = audience_slices(store.frame(entries[0], days)).withColumn(DAY, F.col("date").cast("string"))
-        entries.append(store.stage_partitions(counts, AUDIENCE, DAY, days))
-    store.publish(entries)
+def among_slices(slices: DataFrame, counts: DataFrame) -> DataFrame:
+    """Counts of all `slices`, 0 for those without sessions."""
+    whole = slices.where("media_id is not null and date is not null").join(counts, list(SLICE), "left")
+    return whole.na.fill(0, ["unique_visitors", "event_count"])
 
 
 def start_upsert(stream: DataFrame, store: TableStore, table: str, checkpoint: str, with_audience: bool = False):
     """Start the upsert of a raw pull stream; it drains what is there and stops, which suits a scheduled run."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: upsert_batch(batch, store, table, with_audience))
+    writer = stream.writeStream.foreachBatch(lambda batch, number: upsert_batch(batch, number, store, table, with_audience))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -158,12 +158,12 @@ class StoredWarehouse:
         self.store = TableStore(spark, store_root)
 
     def _read(self, table: str) -> DataFrame:
-        from reelhouse.plans.silver import DAY
+        from reelhouse.plans.silver import latest
 
         frame = self.store.read(table)
         if frame is None:
             raise KeyError(f"table {table!r} has not been published")
-        return frame.drop(DAY)
+        return latest(frame, table)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in self.SILVER:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import path_ingest_date
 from reelhouse.operators import clean
-from reelhouse.plans.silver import DAY
 from reelhouse.sources.pulls import read_table
 from reelhouse.sources.store import TableStore
 from reelhouse.streaming import jobs, upserts
@@ -45,7 +44,7 @@ def test_upsert_matches_batch_with_late_batches(spark, data_dir, table, stored,
     base = tempfile.mkdtemp(prefix="stream-")
     q = upserts.start_upsert(stream, TableStore(spark, base), stored, f"{base}/checkpoint")
     q.awaitTermination()
-    got = TableStore(spark, base).read(stored).drop(DAY)
+    got = upserts.read_streamed(TableStore(spark, base), stored)
     expected = silver(raw)
     assert got.columns == expected.columns
     assert rows(got.toPandas()) == rows(expected.toPandas())
@@ -57,7 +56,7 @@ def test_restart_neither_loses_nor_reapplies(spark, data_dir):
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
     upserts.start_upsert(stream, TableStore(spark, base), "events", f"{base}/checkpoint").awaitTermination()
     upserts.start_upsert(stream, TableStore(spark, base), "events", f"{base}/checkpoint").awaitTermination()
-    got = TableStore(spark, base).read("events").drop(DAY)
+    got = upserts.read_streamed(TableStore(spark, base), "events")
     assert rows(got.toPandas()) == rows(clean.silver_events(raw).toPandas())
 
 
