@@ -23,8 +23,9 @@ from reelhouse.llm.blocks import blocks_of, from_planes, member, pack, planes, s
 from reelhouse.llm.words import LOWER, Words, mix, span_hashes
 from reelhouse.session import stored
 
-#: Small letters; marks that end a piece become line ends.
+#: Text in a shard.  The index takes some forty times as much memory for a while.
 BLOCK_BYTES = 5 << 20
+#: Small letters; marks that end a piece become line ends.
 _PIECES = bytes(10 if chr(b) in ".,;:!?" else b for b in LOWER)
 _COUNTS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
 _COUNTS_SQL = "shard int, block int, hashes binary, counts binary"
