@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from reelhouse.llm.frames import unpacked
 from reelhouse.llm.page_examples import PAGES
 
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that stand on lines of their own; all others, unknown ones too, lie within a line.
+BLOCKS = set(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup html legend li listing main menu nav ol p plaintext pre search section summary table tbody td tfoot th thead tr ul".split()
+)
 EMPTY = set("area base br col embed frame hr img input link meta param source track wbr".split())
-UNSEEN = set("audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split())
+UNSEEN = set("audio button canvas datalist head iframe noscript object script select style svg template textarea title video".split())
 #: What can stand in a page's head.  Anything else ends an open head, as its end tag may be left out.
 IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: A start tag of the first kind ends an open element of the second, up to one of the third.
@@ -56,6 +60,7 @@ class Page(HTMLParser):
         self.elements = [Element("page", -1, set())]
         self.blocks: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
+        self.counts = Counter()
         self.unseen = self.links = 0
         self.fresh = True
         self.feed(html)
@@ -72,7 +77,7 @@ class Page(HTMLParser):
         if tag in ("html", "head", "body") and len(self.open) > 1 and any(t == tag for t, _ in self.open):
             return
         at = self.open[-1][1]
-        if tag not in INLINE and tag not in UNSEEN:
+        if tag in BLOCKS and not self.unseen:
             self._end("p", {"table", "button"})
             for starts, ends, within in IMPLIED_ENDS:
                 if tag in starts:
@@ -86,6 +91,7 @@ class Page(HTMLParser):
             self.elements.append(Element(tag, above, signs, MAIN if "data-main" in given else within))
             at, self.fresh = len(self.elements) - 1, True
         self.open.append((tag, at))
+        self.counts[tag] += 1
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
 
@@ -94,13 +100,16 @@ class Page(HTMLParser):
 
     def _end(self, tag: str, within: set[str]) -> None:
         """Close the innermost open `tag` and all in it, unless an element of `within` stands between."""
+        if not self.counts[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             name = self.open[i][0]
             if name == tag:
                 for ended, _ in self.open[i:]:
                     self.unseen -= ended in UNSEEN
                     self.links -= ended == "a"
-                    self.fresh |= ended not in INLINE and ended not in UNSEEN
+                    self.fresh |= ended in BLOCKS and not self.unseen
+                    self.counts[ended] -= 1
                 del self.open[i:]
                 return
             if name in within:

@@ -41,4 +41,19 @@ PAGES = [
     """<body><div class="content" data-main><p>{64}</p><p>{31}</p></div><div id="sidebar" class="sidebar"><p>{45}</p></div><div class="comments"><div class="comment">{80}</div><div class="comment">{33}</div></div></body>""",
     """<body><aside class="sidebar">{60}</aside><main data-main><p>{64}</p></main><div class="cookie notice banner">{55}</div><div class="ad advert advertisement">{30}</div><footer>{60}</footer></body>""",
     """<body><article data-main><p>{50}</p><p>{70}</p><div class="sidebar" data-other>{40}</div><div class="ad" data-other>{28}</div></article><section class="comments" id="comments"><p>{90}</p><p>{40}</p></section></body>""",
+    """<body><article data-main><p>{40}</p><ul><li>{2}</li><li>{3}</li><li>{9}</li></ul></article></body>""",
+    """<body><div class="content" data-main><p>{35}</p><ul><li>{2}</li><li>{2}</li></ul><ol><li>{14}</li><li>{3}</li></ol><p>{20}</p></div></body>""",
+    """<body><nav><ul><li><a>{1}</a></li><li><a>{2}</a></li></ul></nav><article data-main><h1>{5}</h1><p>{30}</p><p><a>{5}</a></p><p>{26}</p><ul><li>{2}</li><li><a>{3}</a></li></ul></article><footer>{6}</footer></body>""",
+    """<body><main data-main><p>{50}</p><p><a>{9}</a></p><table><tr><td>{1}</td><td>{4}</td></tr><tr><td>{2}</td><td>{1}</td></tr></table><dl><dt>{2}</dt><dd>{11}</dd></dl></main></body>""",
+    "<div data-main>{60}</div><div data-main>{40}</div>",
+    "<body data-main><div>{45}</div><div>{70}</div><div>{8}</div></body>",
+    "<body data-main><div><div>{55}</div><div>{30}</div></div></body>",
+    "<article data-main><p>{60}</p><ul><li>{2}</li><li>{2}</li></ul></article>",
+    """<body><article data-main><h1>{6}</h1><ul><li>{1}</li><li>{2}</li><li>{4}</li></ul><p>{70}</p><ol><li>{3}</li><li>{2}</li></ol></article><footer>{5}</footer></body>""",
+    "<div data-main>{60}</div><div data-main>{64}</div>",
+    "<div data-main>{40}</div><div data-main>{44}</div><div data-main>{38}</div>",
+    "<div data-main><div>{40}</div><div>{50}</div></div>",
+    "<body><div data-main><div>{41}</div><div>{52}</div><div>{9}</div><div>{70}</div></div></body>",
+    """<body><article data-main><p>{40}</p><ul><li><a>{1}</a></li><li><a>{1}</a></li><li><a>{3}</a></li></ul><p>{50}</p></article></body>""",
+    """<body><nav><a>{1}</a></nav><article data-main><h1>{4}</h1><p>{44}</p><ul><li><a>{1}</a></li><li><a>{2}</a></li></ul><p>{40}</p></article><footer>{7}</footer></body>""",
 ]

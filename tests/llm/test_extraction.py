@@ -19,6 +19,12 @@ PAGES = {
     "unclosed": (f"<script>var t='</p>'</script><article><p><b>{LONG}<br><p>{SHORT} &amp;&nbsp;&#233;</article>", [LONG, f"{SHORT} & é"]),
     "classes": (f"<div class='menu'><a>one</a></div><div id='content'><h2>{SHORT}</h2><p>{LONG}\n  {SHORT}</p></div><div class='sidebar'>{LONG}</div>", [SHORT, f"{LONG} {SHORT}"]),
     "comments": (f"<main><p>{LONG}</p><div class='ad'>{SHORT}</div><p>{LONG}</p></main><section id='comments'><h2>c</h2><p>{LONG}</p></section>", [LONG, LONG]),
+    "lists": (f"<article><p>{LONG}</p><ul><li>first item</li><li>second item</ul></article>", [LONG, "first item", "second item"]),
+    "lists in a div": (f"<div class='content'><p>{LONG}</p><ul><li>first item</li><li>second item</li></ul></div>", [LONG, "first item", "second item"]),
+    "plain divs": (f"<div>{LONG}</div><div>{LONG} {SHORT}</div>", [LONG, f"{LONG} {SHORT}"]),
+    "link paragraph": (f"<article><p>{LONG}</p><p><a href='x'>{SHORT}</a></p><p>{LONG}</p></article>", [LONG, SHORT, LONG]),
+    "hidden parts": (f"<article><p>{LONG} <select><option>Choose me<option>or me</select><svg><g><text>drawn</text></g></svg>{SHORT}</p></article>", [f"{LONG} {SHORT}"]),
+    "within a line": (f"<article><p>{LONG} <my-word>own</my-word> <math><mi>x</mi><mo>=</mo><mn>1</mn></math> {SHORT}</p></article>", [f"{LONG} own x=1 {SHORT}"]),
     "bare": (f"<p>{LONG}</p>", [LONG]),
     "plain": ("only words", ["only words"]),
     "null": (None, []),
