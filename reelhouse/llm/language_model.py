@@ -105,6 +105,16 @@ def _unshort(data: bytes) -> np.ndarray:
     return from_planes(data + bytes(len(data) // 5 * 3), np.uint64)
 
 
+def _counts(values: np.ndarray) -> bytes:
+    """Counts in 32 bits each, or in 64 if one needs more."""
+    return planes(values.astype(np.uint32 if values.max(initial=0) < 1 << 32 else np.int64))
+
+
+def _uncounts(data: bytes, n: int) -> np.ndarray:
+    """The `n` values given to `_counts`."""
+    return from_planes(data, np.uint32 if len(data) == 4 * n else np.int64).astype(np.int64)
+
+
 def _table(rows: list[tuple[int, int, list[bytes]]]) -> pa.Table:
     return pa.table([pa.array([r[i] for r in rows], _MESSAGE.types[i]) for i in range(3)], schema=_MESSAGE)
 
@@ -149,7 +159,7 @@ def _merge_pairs(sent: pa.Table, spread: Spread) -> pa.Table:
         mine = place[at : at + int(s.sum())]
         at += len(mine)
         own = np.searchsorted(contexts, h)
-        rows.append((-1 - shard, block, [planes(total[mine].astype(np.uint32)), *(planes(f[own]) for f in figures), constants]))
+        rows.append((-1 - shard, block, [_counts(total[mine]), *(planes(f[own]) for f in figures), constants]))
     seen, contexts_of = np.unique(keys[total > 0] & np.uint64((1 << 40) - 1), return_counts=True)
     cuts = np.searchsorted(spread.home(seen << SHORT), np.arange(spread.shards + 1))
     rows += [(s, -1 - shard, [pack(seen[a:b]), planes(contexts_of[a:b].astype(np.uint32))]) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
@@ -198,7 +208,7 @@ def _score(block: pa.Table, answers: pa.Table, spread: Spread) -> pa.Table:
     lower = (contexts - off[np.minimum(contexts, 3)] + spare / (known + 1)) / max(1, pairs)
 
     shards = [by_shard[-1 - s] for s in range(spread.shards)]
-    together = np.concatenate([from_planes(p[0], np.uint32) for p in shards]).astype(np.int64)
+    together = np.concatenate([_uncounts(p[0], n) for p, n in zip(shards, np.diff(cuts), strict=True)])
     off = discounts(*np.sum([from_planes(p[5], np.int64) for p in shards], axis=0))
     heads = np.concatenate([first[a:b][_turns(first[a:b])] for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
     context, head_at = np.unique(heads, return_inverse=True)

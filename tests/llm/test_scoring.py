@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +140,8 @@ def test_likelihood_equals_brute_force(spark, block_bytes):
 def test_likelihood_without_training_text(spark):
     assert {r.score for r in language_model.score_texts(documents(spark), F.lit(False)).collect()} == {0.0}
     assert language_model.score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_counts_beyond_32_bits_arrive_whole():
+    for values in ([1, 7], [5_000_000_000, 1], []):
+        assert language_model._uncounts(language_model._counts(np.array(values, np.int64)), len(values)).tolist() == values
