@@ -21,7 +21,8 @@ def test_erased_visitors_are_in_no_file_and_do_not_return(spark, data_dir):
     pulls = read_pulls(spark, f"{data_dir}/sf0.001")
     base = tempfile.mkdtemp(prefix="erase-")
     store, landed = TableStore(spark, f"{base}/tables"), f"{base}/bronze"
-    bronze.land_pulls(pulls, landed)
+    for feed in erasure.LANDED:
+        bronze.land_feed(pulls.by_feed()[feed], landed, feed)
     silver_plan.rebuild_silver(spark, pulls, store)
     gold_plan.build_and_publish(spark, silver_plan.read_silver(store), date_dimension(spark), store)
     named = pulls.visitors.where("visitor_identity.email is not null and visitor_key <> ''").select("visitor_key")
