@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.frames import packed, unpacked
@@ -31,8 +31,8 @@ FAMILIES = {
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 TEXTS_PER_LANGUAGE = 1_000
-#: Machines learn from stretches of this many bytes, so that they also know short texts.
-STRETCH_BYTES = 1_000
+#: Machines learn from stretches of this many characters, so that they also know short texts.
+STRETCH = 1_000
 
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
 _SIGNS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -97,16 +97,28 @@ def _machines(texts: dict[str, list[np.ndarray]]) -> Vote:
     return vote
 
 
-def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most `per_language` texts of each `lang`, picked by a hash; rows without lang, text or letters teach nothing."""
+def _stretches(docs: DataFrame, per_language: int, stretch: int) -> DataFrame:
+    """Up to `per_language` distinct texts of each `lang`, those with the lowest hashes, each as one stretch from anywhere in it."""
     known = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("turn"))
+    # Hashes are spread evenly, so this part of their range holds about twice the texts wanted: no others leave their tasks.
+    share = F.least(F.lit(1.0), 2.0 * per_language / F.approx_count_distinct("turn"))
+    highest = known.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("highest"))
+    start = 1 + F.pmod("turn", F.greatest(F.lit(1), F.char_length("text") - stretch + 1))
+    low = known.join(F.broadcast(highest), "lang").where("turn <= highest")
+    some = low.select("lang", "turn", F.substr("text", start.cast("int"), F.lit(stretch)).alias("text")).dropDuplicates(["lang", "turn"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn"))
+    return some.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text")
+
+
+def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, stretch: int = STRETCH) -> LanguageModel:
+    """Fit on at most `per_language` texts of each `lang`, picked by a hash, and `stretch` characters of each.
+
+    These two bound what reaches the driver.  Rows without lang, text or letters teach nothing; texts that repeat count once.
+    """
     by_family: dict[str, dict[str, list[np.ndarray]]] = {}
-    for (lang,) in known.select("lang").distinct().orderBy("lang").collect():
-        rows = known.where(F.col("lang") == lang).orderBy("turn").limit(per_language).select("text").collect()
-        texts = [letters(r[0].encode()) for r in rows]
-        stretches = [t[(start := i * STRETCH_BYTES % max(1, len(t) - STRETCH_BYTES)) : start + STRETCH_BYTES] for i, t in enumerate(texts) if t]
-        if stretches:
-            by_family.setdefault(_FAMILY_OF.get(lang, lang), {})[lang] = [hashed(t) for t in stretches]
+    for lang, text in sorted(_stretches(docs, per_language, stretch).collect()):
+        if found := letters(text.encode()):
+            by_family.setdefault(_FAMILY_OF.get(lang, lang), {}).setdefault(lang, []).append(hashed(found))
     families = {family: [t for texts in languages.values() for t in texts] for family, languages in by_family.items()}
     return LanguageModel(_machines(families), {family: _machines(languages) for family, languages in by_family.items()})
 

@@ -20,6 +20,7 @@ from reelhouse.llm.labels import TEXTS_PER_CLASS, labelled_sample
 from reelhouse.llm.linear import calibrate, chance
 
 DICTIONARY_BYTES = 512 << 10
+#: Bytes that one text gives to a dictionary, so that many texts have room in it.
 SAMPLE_BYTES = 2_000
 PIECE_BYTES = 2_000
 #: A text counts as longer by this many bytes of average evidence, so a few words decide little.
@@ -60,22 +61,26 @@ def saving(compressors: list[zstandard.ZstdCompressor], text: bytes) -> int:
     return second - first
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
+def _dictionary(texts: list[bytes], most: int, each: int) -> bytes:
     """Beginnings, middles and ends of texts by turns until the dictionary is full."""
     parts, size = [], 0
     for i, text in enumerate(texts):
-        start = (len(text) - SAMPLE_BYTES) * (i % 3) // 2 if len(text) > SAMPLE_BYTES else 0
-        parts.append(text[start : start + SAMPLE_BYTES])
+        start = (len(text) - each) * (i % 3) // 2 if len(text) > each else 0
+        parts.append(text[start : start + each])
         size += len(parts[-1])
-        if size >= DICTIONARY_BYTES:
+        if size >= most:
             break
     return b"\n".join(parts)
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = TEXTS_PER_CLASS) -> CompressionModel:
-    """Fit on the labelled texts among `docs`: half of a bounded sample fills the dictionaries, the other half calibrates."""
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = TEXTS_PER_CLASS, dictionary_bytes: int = DICTIONARY_BYTES, sample_bytes: int = SAMPLE_BYTES) -> CompressionModel:
+    """Fit on the labelled texts among `docs`: half of a bounded sample fills the dictionaries, the other half calibrates.
+
+    The sample has at most `per_class` texts of each class.  Each gives up to `sample_bytes` to its dictionary, from its
+    beginning, middle or end, until that holds `dictionary_bytes`.
+    """
     texts, sizes = labelled_sample(docs, labels, label, per_class)
-    model = CompressionModel(_dictionary(texts[1][::2]), _dictionary(texts[0][::2]))
+    model = CompressionModel(*(_dictionary(texts[value][::2], dictionary_bytes, sample_bytes) for value in (1, 0)))
     seen = {value: model.evidence(texts[value][1::2]) for value in (0, 1)}
     if all(map(len, seen.values())):
         model.usual = float(sum(sizes[v] * seen[v].mean() for v in seen) / sum(sizes.values()))
