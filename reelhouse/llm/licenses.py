@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,6 +82,15 @@ class Automaton:
                 above[template] = min(place, above.get(template, place))
 
 
+class Span(NamedTuple):
+    """Words of a document that hold a template, and the share of the template they cover."""
+
+    label: str
+    first_word: int
+    last_word: int
+    cover: float
+
+
 class LicenseScanner:
     """Matches documents against phrases and templates, each given as {label: wording}."""
 
@@ -106,8 +116,8 @@ class LicenseScanner:
             if found:
                 self.full[state] = found
 
-    def scan(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], set[str], float]:
-        """Number of words, phrases found as (first word, phrase), labels of covered templates, and the best cover of any."""
+    def scan(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], list[Span], float]:
+        """Number of words, phrases found as (first word, phrase), spans that cover a template, and the best cover of any."""
         words = (text or b"").translate(_WORDS).split()
         steps, link, length, full = self.automaton.steps, self.automaton.link, self.automaton.length, self.full
         phrases, runs, state, size = [], [], 0, 0
@@ -132,7 +142,7 @@ class LicenseScanner:
             runs.append((len(words), size, state))
         return len(words), phrases, *self._covers(runs)
 
-    def _covers(self, runs: list[tuple[int, int, int]]) -> tuple[set[str], float]:
+    def _covers(self, runs: list[tuple[int, int, int]]) -> tuple[list[Span], float]:
         best = 0.0
         chains: dict[int, tuple[int, int, int, int]] = {}
         covered_spans: dict[tuple[int, int], tuple[int, int]] = {}
@@ -154,14 +164,16 @@ class LicenseScanner:
                 best = max(best, cover)
                 if cover >= self.least_cover:
                     covered_spans[template, start] = (end, covered)
-        labels: set[str] = set()
+        spans: list[Span] = []
         owners: dict[int, tuple[int, str]] = {}
         for (template, start), (end, covered) in sorted(covered_spans.items(), key=lambda item: -item[1][1]):
             label, span = self.labels[template], range(start, end)
-            if all(label == other or covered == more for more, other in {owners[word] for word in span if word in owners}):
+            over = {owners[word] for word in span if word in owners}
+            if all(label == other or covered == more for more, other in over):
                 owners.update(dict.fromkeys(span, (covered, label)))
-                labels.add(label)
-        return labels, min(1.0, best)
+                if label not in {other for _, other in over}:
+                    spans.append(Span(label, start, end - 1, min(1.0, covered / self.sizes[template])))
+        return sorted(spans, key=lambda s: (s.first_word, s.label)), min(1.0, best)
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES, least_cover: float = LEAST_COVER) -> DataFrame:
@@ -169,8 +181,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, in ASCII lower case.  Adds `n_words`; `n_base`, the
     places where a phrase stands, with the `first_word` and `last_word` such a place starts at (from 0, else null); `base_labels`
-    of those phrases; `labels`, which adds templates covered to `least_cover` or more; and `score`, the best cover
-    (0 to 1).  Labels are sorted and joined by commas.  A null text has no words.  Columns named like the new ones are replaced.
+    of those phrases; `labels`, which adds templates covered to `least_cover` or more; `score`, the best cover
+    (0 to 1); and `spans`, where each such template stands: its label, first and last word, and cover.  Spans of one label
+    that overlap count as the one with most words of its template.  Labels are sorted and joined by commas.  A null text has no words.  Columns named like the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((phrases, templates))
 
@@ -179,16 +192,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         for batch in batches:
             found = []
             for text in batch.column("text").cast(pa.binary()):
-                n_words, places, covered, cover = scanner.scan(text.as_py())
+                n_words, places, spans, cover = scanner.scan(text.as_py())
                 starts = [start for start, _ in places]
                 base = {scanner.labels[p] for _, p in places}
                 score = max(float(bool(base)), cover)
-                found.append((n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(base | covered)), score))
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()], strict=True)] if found else []
+                found.append((n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(base | {s.label for s in spans})), score, [s._asdict() for s in spans]))
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), kinds, strict=True)] if found else []
             if columns:
                 yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", *added])
 
-    added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"]
+    span = pa.struct({"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "cover": pa.float64()})
+    kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(span)]
     rows = packed(docs, text=docs["text"])
     kind = rows.schema["row"].dataType.simpleString()
-    return unpacked(rows.mapInArrow(scan, f"row {kind}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"), *added)
+    return unpacked(rows.mapInArrow(scan, f"row {kind}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double, spans array<struct<label: string, first_word: bigint, last_word: bigint, cover: double>>"), *added)

@@ -89,6 +89,16 @@ def test_license_templates_with_gaps(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == {1: "bsd", 2: ""}
 
 
+def test_license_spans(spark):
+    """Each notice gives one span, from its first to its last word."""
+    templates = {"one": [sentence(20, 30), sentence(20, 12)], "other": [sentence(21, 10)]}
+    (long, short), (other,) = templates.values()
+    text = f"{sentence(22, 7)} {long} {sentence(23, 40)} {other} {sentence(24, 5)} {long.replace(long.split()[9], 'changed')}"
+    docs = spark.createDataFrame([(1, text), (2, short), (3, None)], "doc_id int, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in licenses.scan_licenses(docs, {}, templates).collect()}
+    assert found == {1: [("one", 7, 36, 1.0), ("other", 77, 86, 1.0), ("one", 92, 121, 29 / 30)], 2: [("one", 0, 11, 1.0)], 3: []}
+
+
 def test_common_license_notices():
     scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES)
     notices = {
@@ -102,11 +112,15 @@ def test_common_license_notices():
         "The data are dedicated under CC0 1.0 Universal": {"cc0"},
         "the terms of the public domain": set(),
     }
-    assert {text: scanner.scan(text.encode())[2] for text in notices} == notices
+
+    def labels(text: str) -> set[str]:
+        return {span.label for span in scanner.scan(text.encode())[2]}
+
+    assert {text: labels(text) for text in notices} == notices
     for label, texts in licenses.TEMPLATES.items():
         # A changed word in every stretch of 200, as in an edited copy.
         edited = [" ".join("changed" if i % 200 == 100 else w for i, w in enumerate(text.split())) for text in texts]
-        assert all(label in scanner.scan(text.encode())[2] for text in edited), label
+        assert all(label in labels(text) for text in edited), label
 
 
 @pytest.mark.parametrize("block_bytes", [2000, 1 << 20])
