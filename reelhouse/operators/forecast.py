@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 HORIZON = 14
 HISTORY_DAYS = 360
-PERIODS = (14, 120)
+#: Shortest and longest wave, in days: from a weekly rhythm to a season.
+PERIODS = (7, 120)
 
 
-def forecast_daily_plays(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def forecast_daily_plays(daily: DataFrame, horizon: int = HORIZON, periods: tuple[int, int] = PERIODS) -> DataFrame:
     """Plays of each media for the `horizon` days after the last date, and a backtest over as many days before.
 
-    For every whole number of days in `PERIODS` the history is compared with a wave of that length; the one that explains
+    For every whole number of days within `periods` the history is compared with a wave of that length; the one that explains
     most is carried on around the media's mean.  A wave counts only if the history holds it one and a half times, so a
     young media gets its mean.  The backtest learns from rows before its first day alone.
     """
@@ -30,7 +31,7 @@ def forecast_daily_plays(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
         return F.lit(2 * math.pi) * day / F.col("period")
 
     above = F.col("play_count") - F.col("level")
-    waves = recent.withColumn("period", F.explode(F.sequence(*map(F.lit, PERIODS)))).groupBy("media_id", "origin", "level", "period")
+    waves = recent.withColumn("period", F.explode(F.sequence(*map(F.lit, periods)))).groupBy("media_id", "origin", "level", "period")
     waves = waves.agg(F.count(F.lit(1)).alias("n"), F.sum(above * F.cos(turn(F.col("day")))).alias("c"), F.sum(above * F.sin(turn(F.col("day")))).alias("s"))
     for part in ("c", "s"):
         waves = waves.withColumn(part, F.when(F.col("period") * 1.5 <= F.col("n"), 2 * F.col(part) / F.col("n")).otherwise(0.0))

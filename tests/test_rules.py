@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions import classify_channel, page_number, parse_iso_date, parse_utc_timestamp, url_host
 from reelhouse.operators import approx, forecast, incremental, quality, reports
 from reelhouse.operators.calendar import date_dimension
+from reelhouse.plans.refresh import stored_plan
+from reelhouse.sources.store import TableStore
 
 
 def _one(spark, expr, value, ddl="v string"):
@@ -151,6 +153,16 @@ def test_forecast_follows_a_wave_and_gives_young_media_their_mean(spark):
     assert all(r["plays"] is None for r in got if r["date"] > last)
 
 
+def test_forecast_follows_a_weekly_rhythm(spark):
+    """Weekends with more plays: the forecast tells them from the days between, where the mean can't."""
+    start = dt.date(2025, 1, 6)
+    rows = [("m", start + dt.timedelta(i), 160 if i % 7 in (5, 6) else 60) for i in range(70)]
+    got = forecast.forecast_daily_plays(spark.createDataFrame(rows, "media_id string, date date, play_count bigint")).collect()
+    weekend = [r["plays_forecast"] for r in got if r["date"].weekday() in (5, 6)]
+    midweek = [r["plays_forecast"] for r in got if r["date"].weekday() in (1, 2)]
+    assert len(got) == 28 and min(weekend) > 120 and max(midweek) < 70
+
+
 def test_landing_is_compared_with_the_call_log(spark):
     day = dt.date(2026, 9, 1)
     calls = spark.createDataFrame(
@@ -160,3 +172,47 @@ def test_landing_is_compared_with_the_call_log(spark):
     landed = spark.createDataFrame([("events/ingest_date=2026-09-01/media_id=m/page_0001.json",)] * 2 + [("events/ingest_date=2026-09-02/media_id=n/page_0001.json",)], "file_path string")
     got = quality.reconcile_landing(calls, {"events": landed}, {"events": "stats/events"}).collect()
     assert {tuple(r) for r in got} == {("events", day, "m", 2, 1, 3, 2, -1), ("events", day, None, 1, 1, 0, 0, 0), ("events", dt.date(2026, 9, 2), "n", 0, 0, 0, 1, 1)}
+
+
+def test_requests_of_a_run(spark):
+    """A known media pulls from its mark, a backfill from the fallback; whole feeds and visitors have no dates."""
+    run, mark, floor = dt.date(2026, 9, 30), dt.date(2026, 9, 20), dt.date(2026, 1, 1)
+    media = spark.createDataFrame([("007",)], "media_id string")
+    windows = spark.createDataFrame([("by_date", "007", floor, mark), ("events", "007", floor, floor)], "feed string, media_id string, fallback_date date, start_date date")
+    whole = {(feed, "007", "whole", None, None) for feed in ("media", "media_stats", "media_engagement")}
+    plan = incremental.pull_request_plan(windows, media, run).collect()
+    assert len(plan) == 6 and {tuple(r) for r in plan} == whole | {
+        ("media_stats_daily", "007", "window", mark, run), ("events", "007", "window", floor, run), ("visitors", None, "by_key", None, None)
+    }
+    backfill = incremental.pull_request_plan(windows, media, run, backfill=True).collect()
+    assert {tuple(r) for r in backfill} - whole == {
+        ("media_stats_daily", "007", "window", floor, run), ("events", "007", "window", floor, run), ("visitors", None, "all", None, None)
+    }
+
+
+def test_stored_requests_outlive_moved_marks(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first, later = (spark.createDataFrame([("events", start)], "feed string, start_date string") for start in ("2026-09-01", "2026-09-29"))
+    assert [r.start_date for r in stored_plan(store, "2026-09-30", lambda: first).collect()] == ["2026-09-01"]
+    assert [r.start_date for r in stored_plan(store, "2026-09-30", lambda: later).collect()] == ["2026-09-01"]
+    assert [r.start_date for r in stored_plan(store, "2026-10-01", lambda: later).collect()] == ["2026-09-29"]
+
+
+def test_keys_of_visitors_to_refresh(spark):
+    """Keys of one ingest date as they are written, each once."""
+    old, new = (f"events/ingest_date=2026-09-{d}/media_id=m/page_0001.json" for d in ("01", "02"))
+    events = spark.createDataFrame([(old, "gone"), (old, "a"), (new, "a"), (new, "a"), (new, "A "), (new, ""), (new, None), (None, "lost")], "file_path string, visitor_key string")
+    assert sorted(r.visitor_key for r in incremental.visitor_refresh_keys(events, dt.date(2026, 9, 2)).collect()) == ["A ", "a"]
+
+
+def test_feeds_are_reconciled_with_silver(spark):
+    """Raw figures are of the run's date; silver counts keys of all dates up to it, without rows that cleaning drops."""
+    old, new = (f"feed/ingest_date=2026-09-{d}/media_id=m/page_0001.json" for d in ("01", "02"))
+    events = spark.createDataFrame([(old, "e1"), (old, "e2"), (new, "e2"), (new, "e3"), (new, "e3"), (new, None), (new, None)], "file_path string, event_key string")
+    visitors = spark.createDataFrame([(old, "v1"), (old, None)], "file_path string, visitor_key string")
+    daily = spark.createDataFrame(
+        [(old, "2026-08-31", 1), (new, "2026-08-31", 2), (new, "2026-09-01", 3), (new, "2026-02-30", 4), (new, None, 5)],
+        "file_path string, date string, load_count long",
+    ).selectExpr("*", "load_count as play_count", "1.5D as hours_watched")
+    got = quality.reconcile_feeds(events, visitors, daily, dt.date(2026, 9, 2)).collect()
+    assert {tuple(r) for r in got} == {("events", 5, 3, 3), ("visitors", 0, 0, 1), ("media_stats_daily", 4, None, 2)}
