@@ -4,7 +4,8 @@ A window of thirteen words repeats if its word sequence also starts in a documen
 word of a repeating window goes.  Two passes find them.  First, each block of documents sketches its windows:
 a count-min sketch with one very wide row, kept as the sorted list of cells in use.  Merged sketches can only overestimate
 how many blocks hold a window, so a cell used by one block rules its windows out for good.  Second, windows in
-cells of several blocks are grouped exactly, by a 64-bit hash, with the smallest document id of each.
+cells of several blocks are grouped exactly, with the smallest document id of each.  Windows of different blocks count as
+equal if two independent hashes agree, 96 bits in all: by 64 bits alone, some of 10^13 windows would be taken for others.
 """
 
 from __future__ import annotations
@@ -16,15 +17,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.blocks import BLOCK_BYTES, blocks_of, from_planes, member, pack, planes, shard_bounds, texts_of, unpack
 from reelhouse.llm.frames import unpacked
-from reelhouse.llm.words import PIECE_BYTES, Words, covered
+from reelhouse.llm.words import PIECE_BYTES, Words, covered, mix, span_hashes
 
 WINDOW = 13
 CELLS_PER_BYTE = 8
 
 _CELLS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("cells", pa.binary())])
-_WINDOWS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("firsts", pa.binary())])
+_WINDOWS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("checks", pa.binary()), ("firsts", pa.binary())])
 _CELLS_SQL = "shard int, block int, cells binary"
-_WINDOWS_SQL = "shard int, block int, hashes binary, firsts binary"
+_WINDOWS_SQL = "shard int, block int, hashes binary, checks binary, firsts binary"
 
 
 def _runs(texts: list[bytes | None]) -> list[tuple[int, int]]:
@@ -43,15 +44,24 @@ def _first_ids(block: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
         at, found = words.windows(n)
         hashes.append(found)
         owners.append(ids[begin:end][words.doc[at]])
-    return _smallest(np.concatenate(hashes), np.concatenate(owners))
-
-
-def _smallest(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes, sorted, with the smallest id of each."""
+    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
     order = np.argsort(hashes, kind="stable")
-    hashes, ids = hashes[order], ids[order]
+    hashes, owners = hashes[order], owners[order]
     new = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
-    return hashes[new], np.minimum.reduceat(ids, new) if len(new) else ids
+    return hashes[new], np.minimum.reduceat(owners, new) if len(new) else owners
+
+
+def _checks(block: pa.Table, n: int, hashes: np.ndarray) -> np.ndarray:
+    """For sorted window hashes of a block, 32 bits of another hash of the same words."""
+    texts, checks = texts_of(block), np.zeros(len(hashes), np.uint32)
+    for begin, end in _runs(texts):
+        words = Words(texts[begin:end])
+        own = words.hashes()
+        at, found = words.windows(n, own)
+        known = member(found, hashes)
+        at, found = at[known], found[known]
+        checks[np.searchsorted(hashes, found)] = span_hashes(mix(~own), at, at + n) >> np.uint64(32)
+    return checks
 
 
 def _number(table: pa.Table, column: str) -> int:
@@ -81,15 +91,24 @@ def _candidates(block: pa.Table, shared: pa.Table, n: int, shards: int, bits: in
     keep = member(hashes >> np.uint64(64 - bits), cells)
     hashes, firsts = hashes[keep], firsts[keep]
     cuts = shard_bounds(hashes, shards)
-    rows = [(i, pack(hashes[a:b]), planes(firsts[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-    return pa.table([[r[0] for r in rows], [_number(block, "block")] * len(rows), [r[1] for r in rows], [r[2] for r in rows]], schema=_WINDOWS)
+    checks = _checks(block, n, hashes)
+    spans = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+    sent = [[pack(hashes[a:b]) for _, a, b in spans], *([planes(values[a:b]) for _, a, b in spans] for values in (checks, firsts))]
+    return pa.table([[i for i, _, _ in spans], [_number(block, "block")] * len(spans), *sent], schema=_WINDOWS)
 
 
 def _group_exactly(sent: pa.Table) -> pa.Table:
     """For each block, those of its windows that a smaller document of another block has."""
-    parts = [(unpack(h), from_planes(f, np.int64)) for h, f in zip(sent.column("hashes").to_pylist(), sent.column("firsts").to_pylist(), strict=True)]
-    hashes, firsts = _smallest(np.concatenate([h for h, _ in parts]), np.concatenate([f for _, f in parts]))
-    earlier = [pack(h[firsts[np.searchsorted(hashes, h)] < f]) for h, f in parts]
+    parts = [unpack(h) for h in sent.column("hashes").to_pylist()]
+    checks, firsts = (np.concatenate([from_planes(x, kind) for x in sent.column(name).to_pylist()]) for name, kind in (("checks", np.uint32), ("firsts", np.int64)))
+    hashes = np.concatenate(parts)
+    order = np.lexsort((checks, hashes))
+    new = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0))
+    smallest = np.minimum.reduceat(firsts[order], np.flatnonzero(new))
+    repeats = np.empty(len(hashes), bool)
+    repeats[order] = smallest[np.cumsum(new) - 1] < firsts[order]
+    cuts = np.cumsum([len(p) for p in parts])[:-1]
+    earlier = [pack(p[again]) for p, again in zip(parts, np.split(repeats, cuts), strict=True)]
     return pa.table([sent.column("shard"), sent.column("block"), pa.array(earlier, pa.binary())], schema=_CELLS)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
 from reelhouse.llm import passages, simhash
+from reelhouse.llm.blocks import pack, planes, unpack
 from tests.llm.rows import SCHEMA, documents, lower, sentence, words
 
 
@@ -95,3 +97,13 @@ def test_one_row_of_each_component_stays(spark):
     assert set(found) <= set(rows)
     again = simhash.one_of_each(docs.orderBy("source", F.desc("text"))).collect()
     assert {tuple(r) for r in again} == set(found)
+
+
+def test_windows_that_share_one_hash_are_told_apart():
+    """Three blocks send the same first hash; only two of them also agree in the second one."""
+    def sent(block: int, check: int, first: int) -> dict:
+        columns = {"hashes": np.array([7, 9], np.uint64), "checks": np.array([check, block], np.uint32), "firsts": np.array([first, first])}
+        return {"shard": 0, "block": block, "hashes": pack(columns["hashes"]), "checks": planes(columns["checks"]), "firsts": planes(columns["firsts"])}
+
+    answer = passages._group_exactly(pa.Table.from_pylist([sent(0, 1, 10), sent(1, 2, 20), sent(2, 2, 30)])).to_pylist()
+    assert {r["block"]: unpack(r["cells"]).tolist() for r in answer} == {0: [], 1: [], 2: [7]}
