@@ -5,6 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 
+import pandas as pd
+
+from reelhouse.operators import coviewing
 from reelhouse.operators.coviewing import media_co_viewing
 
 
@@ -37,3 +40,12 @@ def test_matches_brute_force_with_small_batches(spark):
         if shared:
             expected[(a, b)] = (shared, len(viewers[a]), len(viewers[b]))
     assert got == expected
+
+
+def test_pairs_of_a_heavy_visitor_come_in_pieces(monkeypatch):
+    monkeypatch.setattr(coviewing, "PAIRS", 1000)
+    media = [f"m{i:03d}" for i in range(300)]
+    rows = pd.DataFrame({"tile_a": 0, "tile_b": 0, "visitor_key": "v", "media_id": media, "in_left": True, "in_right": True})
+    frames = list(coviewing._partition_pairs(iter([rows])))
+    assert max(map(len, frames)) <= 1000
+    assert sum(map(len, frames)) == 300 * 299 // 2
