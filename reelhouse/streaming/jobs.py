@@ -1,7 +1,7 @@
 """Stream jobs over a folder of pull tables: each drains the pull table as a stream.
 
-The pull table is read with the file stream source, one file per
-micro-batch, and upserted as described in :mod:`reelhouse.streaming.upserts`.
+The pull table is read with the file stream source, in micro-batches of
+a bounded size, and upserted as described in :mod:`reelhouse.streaming.upserts`.
 A job returns the stored table once the stream has drained.
 """
 
@@ -15,9 +15,11 @@ from reelhouse.sources.pulls import PULL_TABLES
 from reelhouse.sources.store import TableStore
 from reelhouse.streaming import upserts
 
+#: Bytes of a micro-batch: the number of batches follows the amount of data, not the number of files it came in.
+BATCH_SIZE = 512 << 20
 
-def pull_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A pull table (a file or a folder of files) as a stream, ``files_per_batch`` files per micro-batch.
+def pull_stream(spark: SparkSession, path: str, table: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """A pull table (a file or a folder of files) as a stream, in micro-batches of about ``batch_size`` bytes, one file at least.
 
     The last path segment is wrapped as a one-alternative glob (``{name}``)
     so the file stream source accepts a single file as well as a folder.
@@ -25,7 +27,7 @@ def pull_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     schema = PULL_TABLES[table][1]
     parent, _, name = path.rstrip("/").rpartition("/")
     source = f"{parent}/{{{name}}}" if name and "{" not in name else path
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size).parquet(source)
 
 
 def drain_upsert(spark: SparkSession, source: str, pulls: str, table: str, workspace: str | None = None) -> DataFrame:

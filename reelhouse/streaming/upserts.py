@@ -2,6 +2,9 @@
 
 Each micro-batch adds its own rows as one partition, which a batch that runs again after a stop replaces.  Readers keep the
 latest row of each key.  The winner depends only on the set of rows seen, so late rows count however late they come.
+
+The audience is kept as sessions per media, UTC day and visitor.  A batch adds what it changed: +1 where a session is now, -1 where
+it was before.  It looks up earlier deliveries of its own sessions only, and no day is ever counted again.
 """
 
 from __future__ import annotations
@@ -10,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators import clean
-from reelhouse.operators.merge import latest_per_key
-from reelhouse.plans.silver import SLICE, latest, sessions_of, versions, with_day
-from reelhouse.session import stored
+from reelhouse.operators.merge import among
+from reelhouse.plans.silver import SLICE, latest
 from reelhouse.sources.store import TableStore
 
 CLEANERS = {"events": clean.clean_events, "media_stats_daily": clean.clean_stats_daily, "visitors": clean.clean_visitors}
 AUDIENCE = "audience"
+#: What the winner among a session's deliveries is chosen by; the same order as in :func:`reelhouse.plans.silver.latest`.
+DELIVERY = ("ingest_date", "media_id", "visitor_key", "received_at")
 
 
 def audience_slices(events: DataFrame) -> DataFrame:
@@ -33,26 +37,32 @@ def read_streamed(store: TableStore, table: str) -> DataFrame | None:
     if found is None:
         return None
     if table == AUDIENCE:
-        newest = latest_per_key(found, SLICE, [F.col("batch").cast("long").desc()])
-        return newest.where("event_count > 0").select(*SLICE, "unique_visitors", "event_count")
+        visitors = found.groupBy(*SLICE, "visitor_key").agg(F.sum("sessions").alias("sessions")).where("sessions > 0")
+        return visitors.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("unique_visitors"), F.sum("sessions").alias("event_count"))
     return latest(found.drop("batch"), table)
 
 
 def upsert_batch(batch: DataFrame, number: int, store: TableStore, table: str, with_audience: bool = False) -> None:
-    """Add one micro-batch to `table`; with the audience, count the slices again that its sessions are in or have left."""
+    """Add one micro-batch to `table`; with the audience, add where its sessions are now and take away where they were."""
     rows = latest(CLEANERS[table](batch), table).withColumn("batch", F.lit(str(number)))
     store.replace(rows, table, "batch")
     if with_audience and store.exists(table):
-        events = with_day(store.read(table))
-        slices = stored(versions(events, F.col("batch") == str(number)).select(*SLICE).distinct())
-        counts = among_slices(slices, audience_slices(sessions_of(events.drop("batch"), slices)))
-        store.replace(counts.withColumn("batch", F.lit(str(number))), AUDIENCE, "batch")
+        changes = audience_changes(store.read(table), number).withColumn("batch", F.lit(str(number)))
+        store.replace(changes, AUDIENCE, "batch")
 
 
-def among_slices(slices: DataFrame, counts: DataFrame) -> DataFrame:
-    """Counts of all `slices`, 0 for those without sessions."""
-    whole = slices.where("media_id is not null and date is not null").join(counts, list(SLICE), "left")
-    return whole.na.fill(0, ["unique_visitors", "event_count"])
+def audience_changes(events: DataFrame, number: int) -> DataFrame:
+    """Sessions that micro-batch `number` added to each media, UTC day and visitor, less those it moved away."""
+    batch, delivery = F.col("batch").cast("long"), F.struct(*DELIVERY)
+    deliveries = events.where(batch <= number).select("event_key", *DELIVERY, "batch")
+    own = events.where(batch == number).select("event_key").distinct()
+    winners = among(deliveries, own).groupBy("event_key").agg(F.max(delivery).alias("now"), F.max(F.when(batch < number, delivery)).alias("before"))
+    moves = F.inline(F.array(*[F.struct(F.col(side).alias("session"), F.lit(n).cast("long").alias("sessions")) for side, n in (("now", 1), ("before", -1))]))
+    placed = winners.where(~F.col("now").eqNullSafe(F.col("before"))).select(moves).select(
+        "session.media_id", F.to_date("session.received_at").alias("date"), "session.visitor_key", "sessions"
+    )
+    counted = placed.where("media_id is not null and date is not null and visitor_key is not null")
+    return counted.groupBy(*SLICE, "visitor_key").agg(F.sum("sessions").alias("sessions")).where("sessions <> 0")
 
 
 def start_upsert(stream: DataFrame, store: TableStore, table: str, checkpoint: str, with_audience: bool = False):

@@ -85,3 +85,15 @@ def test_audience_day_emptied_by_a_later_delivery(spark):
         df.select(*[f.name for f in EVENT_PULLS.fields]).coalesce(1).write.parquet(f"{folder}/batch={i}")
     got = jobs.drain_audience(spark, folder + "/*")
     assert [(str(r["date"]), r["unique_visitors"], r["event_count"]) for r in got.collect()] == [("2026-08-31", 1, 1)]
+
+
+def test_audience_batch_adds_only_what_it_changed(spark):
+    """Made-up deliveries for the test: one session moves to another day, one comes again unchanged, one is new."""
+    first = [("e1", "m1", "v1", "2026-08-30 10:00:00", "2026-09-01", "0"), ("e2", "m1", "v2", "2026-08-30 11:00:00", "2026-09-01", "0")]
+    second = [("e1", "m1", "v1", "2026-08-31 10:00:00", "2026-09-02", "1"), ("e3", "m2", "", "2026-08-30 12:00:00", "2026-09-02", "1")]
+    again = [("e2", "m1", "v2", "2026-08-30 11:00:00", "2026-08-31", "1")]
+    names = ["event_key", "media_id", "visitor_key", "received_at", "ingest_date", "batch"]
+    frame = spark.createDataFrame(first + second + again, names)
+    events = frame.withColumn("received_at", F.col("received_at").cast("timestamp")).withColumn("ingest_date", F.col("ingest_date").cast("date"))
+    changes = {(r.media_id, str(r.date), r.visitor_key, r.sessions) for r in upserts.audience_changes(events, 1).collect()}
+    assert changes == {("m1", "2026-08-30", "v1", -1), ("m1", "2026-08-31", "v1", 1), ("m2", "2026-08-30", "", 1)}
