@@ -57,3 +57,21 @@ def test_erased_visitors_are_in_no_file_and_do_not_return(spark, data_dir):
 def test_default_erases_visitors_with_an_address(spark, data_dir):
     found = {(r.layer, r.table_name): r for r in jobs.erase_visitors(spark, f"{data_dir}/sf0.001").collect()}
     assert len(found) == 7 and found[("landed", "visitors")].rows_after < found[("landed", "visitors")].rows_before
+
+
+def test_only_folders_of_erased_visitors_are_landed_again(spark):
+    """Made-up records for the test."""
+    records = [(f"events/ingest_date=2026-09-01/media_id={m}/page_0001.json", v) for m, v in (("a", "gone"), ("b", "gone"), ("b", "stays"), ("c", "stays"))]
+    base = tempfile.mkdtemp(prefix="erase-")
+    store, landed = TableStore(spark, f"{base}/tables"), f"{base}/bronze"
+    bronze.land_feed(spark.createDataFrame(records, "file_path string, visitor_key string"), landed, "events")
+
+    def files(media):
+        return {p.name for p in pathlib.Path(landed).rglob(f"media_id={media}/*.txt")}
+
+    before = {m: files(m) for m in "abc"}
+    gone = spark.createDataFrame([("gone",)], "visitor_key string").select(silver_plan.visitor_digest().alias("digest"))
+    erasure._erase_landed(store, landed, "events", gone)
+    left = bronze.scan_feed(spark, landed, "events").select("file_path", "visitor_key").collect()
+    assert sorted(map(tuple, left)) == [r for r in records if r[1] == "stays"]
+    assert files("c") == before["c"] and not files("b") & before["b"] and not files("a") & before["a"]
