@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from reelhouse.operators import incremental
 from reelhouse.operators.calendar import date_dimension
 from reelhouse.plans import gold as gold_plan
 from reelhouse.plans import silver as silver_plan
-from reelhouse.session import ensure_utc
+from reelhouse.session import ensure_utc, stored
 from reelhouse.sources import bronze
 from reelhouse.sources.pulls import Pulls, on_ingest_date
 from reelhouse.sources.store import TableStore
@@ -65,16 +66,22 @@ def daily_refresh(
     """
     ensure_utc(spark)
 
+    @cache
+    def landed() -> Pulls:
+        """The pages of the run date: many small files, so they are opened once and kept together for all steps."""
+        feeds = bronze.scan_landed(spark, bronze_root, run_date).by_feed()
+        return Pulls(*gold_plan.side_by_side(stored, feeds.values()))
+
     def land() -> None:
         bronze.land_pulls(pulls.restrict(lambda df: on_ingest_date(df, run_date)), bronze_root)
-        advance_and_store_marks(store, marks, incremental.tracked_media(pulls.media), bronze.scan_landed(spark, bronze_root, run_date), run_date)
+        advance_and_store_marks(store, marks, incremental.tracked_media(pulls.media), landed(), run_date)
         store.write_audit("landing", run_date, "succeeded", {})
 
     def fold() -> None:
         if full_rebuild:
             silver_plan.rebuild_silver(spark, bronze.scan_landed(spark, bronze_root), store, run_date)
         else:
-            silver_plan.fold_ingest_date(spark, bronze.scan_landed(spark, bronze_root, run_date), store, run_date)
+            silver_plan.fold_ingest_date(spark, landed(), store, run_date)
 
     def model() -> None:
         gold_plan.build_and_publish(spark, silver_plan.read_silver(store), date_dimension(spark), store, run_date)
